@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The side is cached and counted first, so the decision rests on its real
+    size.  Beyond the bound the join is left to the planner, which shuffles
+    both sides (and adaptive execution may still broadcast at run time).
+    """
+    cached = small.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
