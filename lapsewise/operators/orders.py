@@ -122,7 +122,8 @@ _MEASURE_SOURCE = {
     "product_id": "n_products",
 }
 
-_BY_CLIENT = Window.partitionBy("client_id").orderBy("date_order")
+def _by_client():
+    return Window.partitionBy("client_id").orderBy("date_order")
 
 
 def rolling_order_means(clean: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def rolling_order_means(clean: DataFrame) -> DataFrame:
     for measure in TREND_MEASURES:
         source = F.col(_MEASURE_SOURCE[measure]).cast("double")
         for n in TREND_WINDOWS:
-            frame = _BY_CLIENT.rowsBetween(-(n - 1), Window.currentRow)
+            frame = _by_client().rowsBetween(-(n - 1), Window.currentRow)
             cols.append(F.avg(source).over(frame).alias(f"{measure}_recent_{n}"))
     return rollup.select("client_id", "date_order", *cols)
 
@@ -146,7 +147,7 @@ def rolling_min_sales(clean: DataFrame) -> DataFrame:
     rollup = order_totals(clean)
     cols = [
         F.min("min_sales_net")
-        .over(_BY_CLIENT.rowsBetween(-(n - 1), Window.currentRow))
+        .over(_by_client().rowsBetween(-(n - 1), Window.currentRow))
         .alias(f"min_sales_{n}")
         for n in NONPOSITIVE_WINDOWS
     ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.joins import checked_broadcast
 from lapsewise.models import clustering, hierarchy
 from lapsewise.models.pca import Components
-from lapsewise.models.persistence import load_or_fit, path_exists
+from lapsewise.models.persistence import load_or_fit, path_exists, require_saved
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
 from lapsewise.operators import cleaning, profile
 from lapsewise.plans.tables import micro_centroids, order_lines
@@ -34,9 +34,11 @@ def _model_dir(spark: SparkSession, tables_dir: str, model_dir: str | None) -> s
     return (model_dir or default_model_dir(spark, tables_dir)).rstrip("/")
 
 
-def saved_vocabulary(spark: SparkSession, lines: DataFrame, model_dir: str) -> DataFrame:
+def saved_vocabulary(spark: SparkSession, lines: DataFrame, model_dir: str, fit_missing: bool = True) -> DataFrame:
     """The channel vocabulary saved with the models, fitted and saved when absent."""
     path = f"{model_dir}/vocabulary"
+    if not fit_missing:
+        require_saved(spark, path, "the channel vocabulary")
     if not path_exists(spark, path):
         cleaning.channel_vocabulary(lines).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -46,7 +48,9 @@ def profile_from_lines(lines: DataFrame, vocab: DataFrame) -> DataFrame:
     return profile.client_profile(cleaning.clean_sales_lines(lines, vocab), vocab)
 
 
-def fitted_scaler(spark: SparkSession, vectors: DataFrame, path: str) -> MinMaxScaler:
+def fitted_scaler(spark: SparkSession, vectors: DataFrame, path: str, fit_missing: bool = True) -> MinMaxScaler:
+    if not fit_missing:
+        require_saved(spark, path, "the profile scaler")
     return load_or_fit(
         spark,
         path,
@@ -56,7 +60,12 @@ def fitted_scaler(spark: SparkSession, vectors: DataFrame, path: str) -> MinMaxS
     )
 
 
-def _kmeans(spark: SparkSession, path: str, points: DataFrame, column: str, k: int, seed: int) -> KMeansModel:
+def _kmeans(
+    spark: SparkSession, path: str, points: DataFrame, column: str, k: int, seed: int, fit_missing: bool = True
+) -> KMeansModel:
+    if not fit_missing:
+        require_saved(spark, path, "a k-means clusterer")
+
     def fit():
         return clustering.fit_kmeans(points, k, seed, column)
 
@@ -82,13 +91,13 @@ def minmax_scaled_profile(spark: SparkSession, tables_dir: str, model_dir: str |
     return scaler.transform(vectors)
 
 
-def _stage_one(spark: SparkSession, tables_dir: str, model_dir: str, k: int, seed: int):
+def _stage_one(spark: SparkSession, tables_dir: str, model_dir: str, k: int, seed: int, fit_missing: bool = True):
     lines = order_lines(spark, tables_dir)
-    vocab = saved_vocabulary(spark, lines, model_dir)
+    vocab = saved_vocabulary(spark, lines, model_dir, fit_missing)
     vectors = profile_vector(profile_from_lines(lines, vocab)).cache()
-    scaler = fitted_scaler(spark, vectors, f"{model_dir}/scaler")
+    scaler = fitted_scaler(spark, vectors, f"{model_dir}/scaler", fit_missing)
     scaled = scaler.transform(vectors).cache()
-    model = _kmeans(spark, f"{model_dir}/micro_kmeans", scaled, "scaled", k, seed)
+    model = _kmeans(spark, f"{model_dir}/micro_kmeans", scaled, "scaled", k, seed, fit_missing)
     return scaled, model, scaler.width
 
 
@@ -118,17 +127,19 @@ def segment_clients(
     segments: int = 3,
     seed: int = 0,
     model_dir: str | None = None,
+    fit_missing: bool = True,
 ) -> DataFrame:
     """Whole segmentation: every client's micro-cluster and segment.
 
     Saves (or reuses) the channel vocabulary, the scaler and both k-means
-    models, and writes the assignment table next to them.
+    models, and writes the assignment table next to them.  With
+    ``fit_missing=False`` every model must already be saved.
     """
     folder = _model_dir(spark, tables_dir, model_dir)
-    scaled, model, width = _stage_one(spark, tables_dir, folder, micro_k, seed)
+    scaled, model, width = _stage_one(spark, tables_dir, folder, micro_k, seed, fit_missing)
     micro = clustering.micro_clusters(scaled, model, width).cache()
     centres = micro.select("micro_cluster", "centroid").dropDuplicates(["micro_cluster"]).cache()
-    second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", segments, seed)
+    second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", segments, seed, fit_missing)
     mapping = clustering.macro_segments(centres, second, width).select("micro_cluster", "segment")
     assignment = micro.join(checked_broadcast(mapping), "micro_cluster").select(
         "client_id", "micro_cluster", "segment"
