@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import flag, names_where
 from lapsewise.functions.joins import checked_broadcast
-from lapsewise.operators.orders import client_baselines, latest_order_window
+from lapsewise.operators.orders import baselines_from_totals, latest_window_from_totals, order_totals
 from lapsewise.schema import (
     BASELINE_OF,
     FEATURE_COLUMNS,
@@ -39,12 +39,17 @@ def _flags():
 
 
 def client_trend_table(clean: DataFrame) -> DataFrame:
-    """Baselines, ratios and flags for every client of the clean lines.
+    """Baselines, ratios and flags for every client of the clean lines."""
+    return trend_table_from_totals(order_totals(clean))
 
-    Both inputs are aggregated on ``client_id``, so the join between them
+
+def trend_table_from_totals(totals: DataFrame) -> DataFrame:
+    """Baselines, ratios and flags per client from per-order totals.
+
+    Both sides are aggregated on ``client_id``, so the join between them
     needs no further shuffle.
     """
-    joined = client_baselines(clean).join(latest_order_window(clean), "client_id")
+    joined = baselines_from_totals(totals).join(latest_window_from_totals(totals), "client_id")
     return joined.select(
         "client_id",
         *BASELINE_COLUMNS,
@@ -71,8 +76,16 @@ def _all_baselines_nonzero():
 
 
 def labelled_trends(clean: DataFrame, labels: DataFrame) -> DataFrame:
+    return labelled_trends_from_totals(order_totals(clean), labels)
+
+
+def labelled_trends_from_totals(totals: DataFrame, labels: DataFrame) -> DataFrame:
     tags = labels.select("client_id", "segment", "label")
-    return client_trend_table(clean).join(tags, "client_id", "inner")
+    return trend_table_from_totals(totals).join(tags, "client_id", "inner")
+
+
+def features_from_trends(trends: DataFrame) -> DataFrame:
+    return trends.where(_all_baselines_nonzero()).select("client_id", "segment", *FEATURE_COLUMNS, "label")
 
 
 def churn_features(clean: DataFrame, labels: DataFrame) -> DataFrame:
@@ -81,11 +94,7 @@ def churn_features(clean: DataFrame, labels: DataFrame) -> DataFrame:
     Clients with a zero baseline have undefined ratios and are left out;
     ``dropped_non_finite_clients`` lists them.
     """
-    return (
-        labelled_trends(clean, labels)
-        .where(_all_baselines_nonzero())
-        .select("client_id", "segment", *FEATURE_COLUMNS, "label")
-    )
+    return features_from_trends(labelled_trends(clean, labels))
 
 
 def dropped_non_finite_clients(clean: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,24 +16,57 @@ from lapsewise.functions.columns import days_between, mean_of_sum, ratio
 from lapsewise.schema import NONPOSITIVE_WINDOWS, TREND_MEASURES, TREND_WINDOWS
 
 
-def order_totals(clean: DataFrame) -> DataFrame:
-    """Exact per-order sums, counts and distinct counts.
+def order_partials(clean: DataFrame) -> DataFrame:
+    """Mergeable per-order state: counts, exact sums, branch and product sets, smallest amount.
 
-    Distinct branches and products use ``size(collect_set(...))``: sets are
-    built partially on the map side and merged per order, so the plan has
-    no ``Expand`` and a set never outgrows the branch or product range.
+    Sets are built partially on the map side and merged per order, so the
+    plan has no ``Expand`` and a set never outgrows the branch or product
+    range.  Two partial tables of the same orders merge with
+    ``merge_order_partials``.
     """
     return clean.groupBy("client_id", "date_order").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("delay").alias("sum_delay"),
-        F.sum("sales_net").alias("sum_sales_net"),
+        F.sum("sales_net").cast("decimal(28,4)").alias("sum_sales_net"),
         F.sum("quantity").alias("sum_quantity"),
-        F.size(F.collect_set("branch_id")).cast("bigint").alias("n_branches"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("n_products"),
+        F.collect_set("branch_id").alias("branches"),
+        F.collect_set("product_id").alias("products"),
         F.min("sales_net").alias("min_sales_net"),
     )
 
 
+def merge_order_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial rows of the same order (for example from several batches)."""
+    return partials.groupBy("client_id", "date_order").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("sum_delay").cast("bigint").alias("sum_delay"),
+        F.sum("sum_sales_net").cast("decimal(28,4)").alias("sum_sales_net"),
+        F.sum("sum_quantity").cast("bigint").alias("sum_quantity"),
+        F.array_distinct(F.flatten(F.collect_list("branches"))).alias("branches"),
+        F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"),
+        F.min("min_sales_net").alias("min_sales_net"),
+    )
+
+
+def totals_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.select(
+        "client_id",
+        "date_order",
+        "n_lines",
+        "sum_delay",
+        "sum_sales_net",
+        "sum_quantity",
+        F.size("branches").cast("bigint").alias("n_branches"),
+        F.size("products").cast("bigint").alias("n_products"),
+        "min_sales_net",
+    )
+
+
+def order_totals(clean: DataFrame) -> DataFrame:
+    """Exact per-order sums, counts, distinct branch and product counts, smallest amount."""
+    return totals_from_partials(order_partials(clean))
+
+
 def _order_means(totals: DataFrame) -> list[Column]:
     return [
         mean_of_sum(F.col("sum_delay"), F.col("n_lines")).alias("mean_delay"),
@@ -44,7 +77,10 @@ def _order_means(totals: DataFrame) -> list[Column]:
 
 def order_rollup(clean: DataFrame) -> DataFrame:
     """One row per order: line count, per-line means, distinct counts, smallest amount."""
-    totals = order_totals(clean)
+    return rollup_from_totals(order_totals(clean))
+
+
+def rollup_from_totals(totals: DataFrame) -> DataFrame:
     return totals.select(
         "client_id",
         "date_order",
@@ -64,7 +100,11 @@ def client_order_rhythm(clean: DataFrame) -> DataFrame:
     are not reciprocals.  A client is eligible for churn labelling with at
     least two orders and a mean gap strictly above one day.
     """
-    order_days = clean.select("client_id", "date_order").distinct()
+    return rhythm_from_order_days(clean.select("client_id", "date_order").distinct())
+
+
+def rhythm_from_order_days(order_days: DataFrame) -> DataFrame:
+    """Buying rhythm from distinct (client_id, date_order) rows."""
     per_client = order_days.groupBy("client_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"),
         F.min("date_order").alias("first_order"),
@@ -90,7 +130,10 @@ def client_baselines(clean: DataFrame) -> DataFrame:
     Per-line means come from the order sums (sum over orders of line sums
     divided by total lines), which equals the mean over lines exactly.
     """
-    totals = order_totals(clean)
+    return baselines_from_totals(order_totals(clean))
+
+
+def baselines_from_totals(totals: DataFrame) -> DataFrame:
     per_client = totals.groupBy("client_id").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("sum_delay").alias("sum_delay"),
@@ -163,7 +206,10 @@ def latest_order_window(clean: DataFrame) -> DataFrame:
     those rows.  The aggregation reuses the window's partitioning on
     ``client_id``; no rolling value is computed for older orders.
     """
-    totals = order_totals(clean)
+    return latest_window_from_totals(order_totals(clean))
+
+
+def latest_window_from_totals(totals: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("client_id").orderBy(F.col("date_order").desc())
     deepest = max(max(TREND_WINDOWS), max(NONPOSITIVE_WINDOWS))
     recent = (

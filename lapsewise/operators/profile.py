@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import days_between, ratio
+from lapsewise.functions.joins import checked_broadcast
 from lapsewise.schema import OMITTED_CHANNEL_CODE
 
 
@@ -64,14 +65,54 @@ def channel_flag_codes(n_channels: F.Column) -> F.Column:
     return F.filter(codes, lambda c: c != omitted)
 
 
+def channel_day_partials(clean: DataFrame) -> DataFrame:
+    """Mergeable channel-day state: lines, amounts and quantities per (client, channel, date)."""
+    return clean.groupBy("client_id", "order_channel", "date_order").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("sales_net").cast("decimal(28,4)").alias("sales_net"),
+        F.sum("quantity").alias("quantity"),
+    )
+
+
+def merge_channel_day_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("client_id", "order_channel", "date_order").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("sales_net").cast("decimal(28,4)").alias("sales_net"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+    )
+
+
+def coded_channel_days(partials: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Channel-day state with the vocabulary's current channel codes."""
+    codes = checked_broadcast(vocabulary.select("order_channel", "channel_code"))
+    return partials.join(codes, "order_channel", "inner")
+
+
+def usage_from_channel_days(days: DataFrame) -> DataFrame:
+    return (
+        days.groupBy("client_id", "order_channel", "channel_code")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_order_dates"),
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+        )
+        .select("client_id", "order_channel", "channel_code", "n_order_dates", "n_lines")
+    )
+
+
 def client_profile(clean: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Variety, recency, revenue, basket size, order rate and favourite channel per client.
+    """Variety, recency, revenue, basket size, order rate and favourite channel per client."""
+    return profile_from_parts(
+        channel_days(clean), clean.select("client_id", "product_id").distinct(), vocabulary
+    )
+
+
+def profile_from_parts(days: DataFrame, client_products: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The profile from channel-day sums and distinct (client, product) pairs.
 
-    Recency is measured to the latest order date of all clean lines, and
-    the indicator array follows the channel vocabulary; both are scalar
+    Recency is measured to the latest order date of all clients, and the
+    indicator array follows the channel vocabulary; both are scalar
     subqueries, so no cross join attaches them to the clients.
     """
-    days = channel_days(clean)
     usage = days.groupBy("client_id", "channel_code").agg(
         F.count(F.lit(1)).alias("n_order_dates")
     )
@@ -86,8 +127,7 @@ def client_profile(clean: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
     )
     products = (
-        clean.select("client_id", "product_id")
-        .distinct()
+        client_products.select("client_id", "product_id")
         .groupBy("client_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("nb_of_unique_product"))
     )
