@@ -16,13 +16,19 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(
     master: str = "local[*]", app_name: str = "lapsewise", shuffle_partitions: int = 8, **conf: str
 ) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+    settings = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    if master.startswith("local"):
+        # In local mode the driver JVM also runs every task; its default
+        # 1 GB heap is too small for the model-fitting jobs.
+        settings["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
+    for key, value in {**settings, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
