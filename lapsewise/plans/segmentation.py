@@ -78,14 +78,15 @@ def _kmeans(
 def scaled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(client_id, scaled) with a scaler fitted on these clients."""
     lines = order_lines(spark, tables_dir)
-    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines)))
+    # Client grain, read by the fit and again by the transform.
+    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))).cache()
     return MinMaxScaler.fit(vectors).transform(vectors)
 
 
 def minmax_scaled_profile(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Client profiles as vectors scaled to [0, 1]; the scaler's minima and maxima are saved."""
     lines = order_lines(spark, tables_dir)
-    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines)))
+    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))).cache()
     scaler = MinMaxScaler.fit(vectors)
     scaler.save(spark, f"{_model_dir(spark, tables_dir, model_dir)}/profile_scaler")
     return scaler.transform(vectors)
