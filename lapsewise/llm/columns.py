@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -25,3 +26,8 @@ def text_or_empty(name: str) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text in order, unchanged, repeats included."""
     return F.filter(F.split(text, SPACES), lambda w: w != "")
+
+
+def with_fields(schema: StructType, **kinds: str) -> StructType:
+    """A new schema with further columns, each given as ``name="type"``."""
+    return StructType([*schema.fields, *(StructField(n, _parse_datatype_string(k)) for n, k in kinds.items())])

@@ -236,10 +236,15 @@ def base_failed(measures: Column, min_words: int = 50, max_repeat_percent: int =
 
 
 def learn_from_labels(measured: DataFrame, labels: DataFrame, measures: str, id_col: str = "doc_id") -> list[Rule]:
-    """Rules learned from a table of (id, quality 0 or 1); rows without a label are ignored.
-
-    Texts that fail the base check are left out: no rule has to find them.
-    """
+    """Rules learned from a table of (id, quality 0 or 1); rows without a label are ignored."""
     known = labels.where(F.col("quality").isNotNull()).select(id_col, (F.col("quality") == 0).alias("is_bad"))
-    rows = measured.where(~base_failed(F.col(measures))).select(id_col, F.col(measures).alias("measured"))
+    rows = measured.select(id_col, F.col(measures).alias("measured"))
     return learn_rules(rows.join(known, id_col), "measured", "is_bad", id_col)
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no rule rejects; the rules are learned from ``labels``."""
+    into = spare_name(docs, "measures")
+    measured = measure_texts(docs, into, text_col)
+    rules = learn_from_labels(written(measured.select(id_col, into), "text-measures"), labels, into, id_col)
+    return measured.where(passes(rules, F.col(into))).select(*(f"`{c}`" for c in docs.columns))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lapsewise.llm.columns import spare_name, text_or_empty
+from lapsewise.llm.columns import spare_name, text_or_empty, with_fields
 from lapsewise.llm.components import connected_components
 from lapsewise.llm.tables import written
 
@@ -67,7 +67,7 @@ def add_fingerprints(docs: DataFrame, into: str, text_col: str = "text", shingle
                 [*batch.columns[: len(keep)], pa.array(prints.view(np.int64))], names=[*keep, into]
             )
 
-    schema = rows.drop(text).schema.add(into, "long")
+    schema = with_fields(rows.drop(text).schema, **{into: "long"})
     return rows.mapInArrow(hashed, schema)
 
 
