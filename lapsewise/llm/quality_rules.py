@@ -58,6 +58,11 @@ def _repeated_words(words: Column) -> Column:
     Windows are sorted by hash so that equal ones are neighbours; the starts of
     repeated ones, back in text order, each add the words not yet covered.
     """
+    # As a lambda's argument, the array is built once per text, not once per word.
+    return F.get(F.transform(F.array(words), _repeated_in), F.lit(0))
+
+
+def _repeated_in(words: Column) -> Column:
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda i: F.struct(
@@ -247,4 +252,9 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     into = spare_name(docs, "measures")
     measured = measure_texts(docs, into, text_col)
     rules = learn_from_labels(written(measured.select(id_col, into), "text-measures"), labels, into, id_col)
-    return measured.where(passes(rules, F.col(into))).select(*(f"`{c}`" for c in docs.columns))
+    # Without the row number, Spark would move the filter below the measures and work
+    # them out again for every condition and every word.
+    row = spare_name(measured, "row")
+    numbered = measured.withColumn(row, F.monotonically_increasing_id())
+    good = numbered.where(passes(rules, F.col(into)) & (F.col(row) >= 0))
+    return good.select(*(f"`{c}`" for c in docs.columns))
