@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, chat_trees, decontamination, pii, quality_rules, sharding, simhash, warc
+from lapsewise.llm import (
+    bpe, chat_trees, decontamination, pii, quality_rules, recompression_dedup, sharding, simhash, suffix_dedup, warc,
+)
 from lapsewise.llm.columns import text_or_empty
 from lapsewise.llm.tables import new_folder, written
 
@@ -111,3 +113,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once 50-byte strings of earlier documents are cut."""
+    found = suffix_dedup.cut_repeated_strings(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once 13-word passages of earlier documents are cut."""
+    found = recompression_dedup.cut_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
