@@ -11,8 +11,9 @@ running sums in a distributed way:
    groups x partitions rows - and turn the totals into offsets;
 4. add each row's offset to its partition-local running sum.
 
-The order must be total (end it with a unique key) so that a recomputed
-partition numbers its rows the same way.
+The numbered rows are written once to the shared work folder. The order must
+be total (end it with a unique key) so that a retried task numbers its rows the
+same way.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewise.functions.joins import checked_broadcast
+from lapsewise.functions.stored import written
 
 _PART = "_range_part"
 
@@ -103,7 +104,9 @@ def running_totals(
             carry_key = keys[-1]
             yield out
 
-    numbered = ranged.mapInPandas(number, out_schema)
+    # Stored, so that offsets and rows come from one numbering: a second run of
+    # the range partitioning would draw other boundaries.
+    numbered = written(ranged.mapInPandas(number, out_schema), "numbered")
     totals = numbered.groupBy(*groups, _PART).agg(
         *[
             F.max_by(f"_local_{name}", "_local__count").alias(f"_total_{name}")
@@ -121,7 +124,7 @@ def running_totals(
             for name in value_names
         ],
     )
-    joined = numbered.join(checked_broadcast(offsets), [*groups, _PART], "inner")
+    joined = numbered.join(offsets, [*groups, _PART], "inner")
     result_cols = [F.col(c) for c in keep] + [
         (F.col(f"_off_{name}") + F.col(f"_local_{name}")).alias(name)
         for name in value_names

@@ -9,17 +9,19 @@ segment of their micro-cluster.  Both fits run until no centre moves
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.joins import checked_broadcast
 
-# Largest centre table shipped to every task for nearest-centre assignment.
-MAX_BROADCAST_CENTRES = 100_000
+# Centres compared at a time in nearest-centre assignment.
+CENTRE_BLOCK = 50_000
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, column: str, max_iter: int = 300) -> KMeansModel:
@@ -40,15 +42,19 @@ def member_means(assigned: DataFrame, cluster: str, column: str, width: int, out
     )
 
 
+def model_centres(model: KMeansModel, spark: SparkSession) -> DataFrame:
+    """(micro_cluster, centroid): the centres of a fitted model, one row per cluster."""
+    rows = [(i, [float(x) for x in centre]) for i, centre in enumerate(model.clusterCenters())]
+    return spark.createDataFrame(rows, "micro_cluster int, centroid array<double>")
+
+
 def micro_clusters(scaled: DataFrame, model: KMeansModel, width: int) -> DataFrame:
     """(client_id, micro_cluster, centroid) with centroids as member means."""
     assigned = assign_with_model(scaled, model, "scaled", "micro_cluster").select(
         "client_id", F.col("micro_cluster").cast("int"), "scaled"
     )
     centres = member_means(assigned, "micro_cluster", "scaled", width, "centroid")
-    return assigned.join(checked_broadcast(centres, MAX_BROADCAST_CENTRES), "micro_cluster").select(
-        "client_id", "micro_cluster", "centroid"
-    )
+    return assigned.join(centres, "micro_cluster").select("client_id", "micro_cluster", "centroid")
 
 
 def macro_segments(centroids: DataFrame, model: KMeansModel, width: int) -> DataFrame:
@@ -60,61 +66,62 @@ def macro_segments(centroids: DataFrame, model: KMeansModel, width: int) -> Data
     numbered = centres.select(
         "raw_segment", "segment_centre", (F.row_number().over(order) - 1).cast("int").alias("segment")
     )
-    return assigned.join(checked_broadcast(numbered, MAX_BROADCAST_CENTRES), "raw_segment").select(
+    return assigned.join(numbered, "raw_segment").select(
         F.col("micro_cluster").cast("int"), "segment", "segment_centre"
     )
 
 
-def _centre_matrix(centroids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    n = centroids.count()
-    if n > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"{n} centres exceed the broadcast bound of {MAX_BROADCAST_CENTRES}")
-    rows = sorted(centroids.select("micro_cluster", "centroid").collect(), key=lambda r: r[0])
-    ids = np.array([r[0] for r in rows], dtype=np.int32)
-    lengths = {len(r[1]) for r in rows}
-    if len(lengths) > 1:
-        raise ValueError("centres have different lengths")
-    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(len(rows), -1)
-    return ids, matrix
+def _centre_blocks(centroids: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and coordinates of the centres, ``size`` at a time, by ascending id."""
+    rows = centroids.select("micro_cluster", "centroid").orderBy("micro_cluster").toLocalIterator()
+    width = None
+    while block := list(islice(rows, size)):
+        width = width or len(block[0][1])
+        if any(len(r[1]) != width for r in block):
+            raise ValueError("centres have different lengths")
+        yield np.array([r[0] for r in block], dtype=np.int32), np.array([r[1] for r in block], dtype=np.float64)
 
 
-def nearest_centre(points: DataFrame, centroids: DataFrame, column: str = "scaled") -> DataFrame:
+def nearest_centre(
+    points: DataFrame, centroids: DataFrame, column: str = "scaled", block_size: int = CENTRE_BLOCK
+) -> DataFrame:
     """(client_id, micro_cluster, distance): the nearest given centre, ties to the lowest id.
 
-    The centre table is bounded and broadcast; each task compares its batch
-    of points with all centres in NumPy, so only the winner of each point
-    leaves the task, never the point-centre pairs.
+    Tasks compare their points with one block of centres after the other and keep
+    the nearest so far, so any number of centres works and no point-centre pair
+    leaves a task.
     """
-    ids, matrix = _centre_matrix(centroids)
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast((ids, matrix))
+    best = points.select(
+        "client_id", column, F.lit(None).cast("int").alias("micro_cluster"), F.lit(float("inf")).alias("distance")
+    )
+    schema = best.schema
+    for ids, centres in _centre_blocks(centroids, block_size):
+        best = best.mapInPandas(_closer(ids, centres, column), schema)
+    return best.select("client_id", "micro_cluster", "distance")
+
+
+def _closer(ids: np.ndarray, centres: np.ndarray, column: str):
+    """Replace each point's centre where one of ``centres`` is strictly nearer."""
 
     def assign(batches):
-        centre_ids, centres = shared.value
         for pdf in batches:
-            pts = np.vstack(pdf[column].to_numpy()) if len(pdf) else np.zeros((0, centres.shape[1]))
-            if pts.shape[1] != centres.shape[1]:
+            if pdf.empty:
+                continue
+            points = np.vstack(pdf[column].to_numpy())
+            if points.shape[1] != centres.shape[1]:
                 raise ValueError(
-                    f"vectors have {pts.shape[1]} positions but the centres have {centres.shape[1]}"
+                    f"vectors have {points.shape[1]} positions but the centres have {centres.shape[1]}"
                 )
-            best = np.empty(len(pts), dtype=np.int64)
-            dist = np.empty(len(pts), dtype=np.float64)
             # Chunks keep the chunk x centres x positions block small.
-            step = max(1, 4_000_000 // max(1, centres.size))
-            for start in range(0, len(pts), step):
-                block = pts[start : start + step]
-                sq = ((block[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-                b = sq.argmin(axis=1)
-                best[start : start + step] = b
-                dist[start : start + step] = np.sqrt(sq[np.arange(len(b)), b])
-            yield pd.DataFrame(
-                {
-                    "client_id": pdf["client_id"].to_numpy(),
-                    "micro_cluster": centre_ids[best],
-                    "distance": dist,
-                }
-            )
-
-    return points.select("client_id", column).mapInPandas(
-        assign, "client_id long, micro_cluster int, distance double"
-    )
+            step = max(1, 4_000_000 // centres.size)
+            nearest, distance = np.empty(len(points), dtype=np.int64), np.empty(len(points))
+            for start in range(0, len(points), step):
+                squares = ((points[start : start + step, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+                nearest[start : start + step] = squares.argmin(axis=1)
+                distance[start : start + step] = np.sqrt(squares.min(axis=1))
+            nearer = distance < pdf["distance"].to_numpy()
+            pdf["micro_cluster"] = pdf["micro_cluster"].astype("Int32").where(~nearer, pd.array(ids[nearest], "Int32"))
+            pdf["distance"] = np.where(nearer, distance, pdf["distance"])
+            yield pdf
+
+    return assign

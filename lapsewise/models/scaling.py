@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from lapsewise.schema import PROFILE_FEATURES
 
-# Widest feature vector accepted; profiles have eight values plus one flag per channel.
-MAX_FEATURES = 1_000
-
 
 def profile_vector(profile: DataFrame) -> DataFrame:
     """(client_id, vector): the eight profile values followed by the channel flags."""
@@ -34,8 +31,6 @@ class MinMaxScaler:
     @classmethod
     def fit(cls, vectors: DataFrame, column: str = "vector") -> "MinMaxScaler":
         width = vectors.agg(F.max(F.size(column))).first()[0] or 0
-        if width > MAX_FEATURES:
-            raise ValueError(f"feature vectors of {width} positions exceed {MAX_FEATURES}")
         row = vectors.agg(
             F.array(*[F.min(F.col(column)[i]) for i in range(width)]).alias("lo"),
             F.array(*[F.max(F.col(column)[i]) for i in range(width)]).alias("hi"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import days_between, names_where
-from lapsewise.functions.joins import checked_broadcast
 from lapsewise.schema import NULLABLE_LINE_COLUMNS, ORDER_LINE_NAMES
 
 CLEAN_COLUMNS = [
@@ -61,7 +60,7 @@ def clean_sales_lines(lines: DataFrame, vocabulary: DataFrame | None = None) ->
     ``lines`` itself; pass a saved one to code channels as a fitted model did.
     """
     vocab = vocabulary if vocabulary is not None else channel_vocabulary(lines)
-    codes = checked_broadcast(vocab.select("order_channel", "channel_code"))
+    codes = vocab.select("order_channel", "channel_code")
     complete = lines.where(complete_condition())
     return complete.join(codes, "order_channel", "inner").select(
         "line_id",

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import as_date, days_between, ratio
-from lapsewise.functions.joins import checked_broadcast
 from lapsewise.functions.quantiles import approx_quantiles, exact_median
 from lapsewise.operators.orders import client_order_rhythm
 from lapsewise.schema import DEFAULT_AS_OF
@@ -45,17 +44,12 @@ def top_k_overdue_clients(
 ) -> DataFrame:
     """The k most overdue eligible clients with their 1-based rank.
 
-    The filter on ``row_number`` lets Spark keep only k rows per task before
-    the final single-partition step, so that step sees at most k x tasks rows.
+    Spark keeps the first k rows of every task and merges those, for any k;
+    only the k rows that remain are numbered.
     """
-    order = Window.orderBy(F.col("churn_factor").desc(), F.col("client_id").asc())
-    factors = churn_factors(client_order_rhythm(clean), as_of)
-    return (
-        factors.select(
-            F.row_number().over(order).cast("int").alias("rank"), "client_id", "churn_factor"
-        )
-        .where(F.col("rank") <= k)
-    )
+    order = [F.col("churn_factor").desc(), F.col("client_id").asc()]
+    first = churn_factors(client_order_rhythm(clean), as_of).orderBy(*order).limit(k)
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "client_id", "churn_factor")
 
 
 def attach_segment(clean: DataFrame, segments: DataFrame, segment: int | None = None) -> DataFrame:
@@ -76,7 +70,7 @@ def label_factors(factors: DataFrame, segments: DataFrame, thresholds: DataFrame
     """Label churn factors against per-segment thresholds (strictly above gives 1)."""
     with_segment = factors.join(segments.select("client_id", F.col("segment").cast("int")), "client_id")
     joined = with_segment.join(
-        checked_broadcast(thresholds.select("segment", "threshold")), "segment", "left"
+        thresholds.select("segment", "threshold"), "segment", "left"
     )
     threshold = require_threshold(F.col("threshold"), F.col("segment"))
     return joined.select(
@@ -210,7 +204,7 @@ def monthly_churn_backtest(clean: DataFrame, segments: DataFrame, thresholds: Da
     )
     with_segment = eligible.join(segments.select("client_id", F.col("segment").cast("int")), "client_id")
     joined = with_segment.join(
-        checked_broadcast(thresholds.select("segment", "threshold")), "segment", "left"
+        thresholds.select("segment", "threshold"), "segment", "left"
     )
     label = (F.col("churn_factor") > require_threshold(F.col("threshold"), F.col("segment"))).cast("int")
     return (

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import days_between, ratio
-from lapsewise.functions.joins import checked_broadcast
 from lapsewise.schema import OMITTED_CHANNEL_CODE
 
 
@@ -84,7 +83,7 @@ def merge_channel_day_partials(partials: DataFrame) -> DataFrame:
 
 def coded_channel_days(partials: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Channel-day state with the vocabulary's current channel codes."""
-    codes = checked_broadcast(vocabulary.select("order_channel", "channel_code"))
+    codes = vocabulary.select("order_channel", "channel_code")
     return partials.join(codes, "order_channel", "inner")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import ratio
-from lapsewise.functions.joins import checked_broadcast
 from lapsewise.schema import FEATURE_COLUMNS
 
 
@@ -83,9 +82,7 @@ def churn_rate_by_favourite_channel(
     labels: DataFrame, profile: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:
     """Churn share of eligible clients per segment and favourite channel."""
-    names = checked_broadcast(
-        vocabulary.select(F.col("channel_code").alias("fav_channel_code"), F.col("order_channel").alias("fav_channel"))
-    )
+    names = vocabulary.select(F.col("channel_code").alias("fav_channel_code"), F.col("order_channel").alias("fav_channel"))
     joined = (
         labels.select("client_id", "segment", "label")
         .join(profile.select("client_id", "fav_channel_code"), "client_id")

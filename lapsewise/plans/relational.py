@@ -10,40 +10,51 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.functions.stored import published
 from lapsewise.operators import cleaning, features, labels, orders, profile
 from lapsewise.plans.tables import order_lines
 from lapsewise.schema import DEFAULT_AS_OF
+from lapsewise.session import dataset_folder
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales_lines(order_lines(spark, tables_dir))
 
 
+def _published(spark: SparkSession, tables_dir: str, name: str, result: DataFrame) -> DataFrame:
+    """Store a result in the shared folder of this table folder's results and read it back."""
+    return published(result, f"{dataset_folder(spark, tables_dir, 'results')}/{name}")
+
+
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete lines with channel code and invoice delay."""
+    """Complete lines with channel code and invoice delay; the others are set aside."""
+    incomplete_lines(spark, tables_dir)
     return clean_lines(spark, tables_dir)
 
 
 def incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the cleaning step sets aside, with their null columns named."""
-    return cleaning.incomplete_lines(order_lines(spark, tables_dir))
+    return _published(spark, tables_dir, "incomplete_lines", cleaning.incomplete_lines(order_lines(spark, tables_dir)))
 
 
 def channel_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel values with their codes and line counts."""
-    return cleaning.channel_vocabulary(order_lines(spark, tables_dir))
+    vocab = cleaning.channel_vocabulary(order_lines(spark, tables_dir))
+    return published(vocab, f"{dataset_folder(spark, tables_dir, 'models')}/channel_vocabulary")
 
 
 def sales_lines_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row validation report of the raw sales lines."""
-    return cleaning.sales_lines_quality(order_lines(spark, tables_dir))
+    report = cleaning.sales_lines_quality(order_lines(spark, tables_dir))
+    return _published(spark, tables_dir, "sales_lines_quality", report)
 
 
 def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchasing profile per client."""
     lines = order_lines(spark, tables_dir)
     vocab = cleaning.channel_vocabulary(lines)
-    return profile.client_profile(cleaning.clean_sales_lines(lines, vocab), vocab)
+    clients = profile.client_profile(cleaning.clean_sales_lines(lines, vocab), vocab)
+    return _published(spark, tables_dir, "client_profile", clients)
 
 
 def channel_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.joins import checked_broadcast
 from lapsewise.models import clustering, hierarchy
 from lapsewise.models.pca import Components
 from lapsewise.models.persistence import load_or_fit, path_exists, require_saved
@@ -121,6 +120,25 @@ def macro_segments(
     return clustering.macro_segments(centres, model, width)
 
 
+def _segment_map(
+    spark: SparkSession, folder: str, model: KMeansModel, width: int, segments: int, seed: int, fit_missing: bool
+) -> DataFrame:
+    """(micro_cluster, segment), settled when the models are first fitted.
+
+    The saved map is used from then on, so a segment keeps its number, and with it
+    its churn classifier, whatever clients come later.
+    """
+    path = f"{folder}/segment_map"
+    if not fit_missing:
+        require_saved(spark, path, "the segment of each micro-cluster")
+    if not path_exists(spark, path):
+        centres = clustering.model_centres(model, spark)
+        second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", segments, seed)
+        mapping = clustering.macro_segments(centres, second, width).select("micro_cluster", "segment")
+        mapping.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def segment_clients(
     spark: SparkSession,
     tables_dir: str,
@@ -138,12 +156,10 @@ def segment_clients(
     """
     folder = _model_dir(spark, tables_dir, model_dir)
     scaled, model, width = _stage_one(spark, tables_dir, folder, micro_k, seed, fit_missing)
-    micro = clustering.micro_clusters(scaled, model, width).cache()
-    centres = micro.select("micro_cluster", "centroid").dropDuplicates(["micro_cluster"]).cache()
-    second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", segments, seed, fit_missing)
-    mapping = clustering.macro_segments(centres, second, width).select("micro_cluster", "segment")
-    assignment = micro.join(checked_broadcast(mapping), "micro_cluster").select(
-        "client_id", "micro_cluster", "segment"
+    mapping = _segment_map(spark, folder, model, width, segments, seed, fit_missing)
+    micro = clustering.assign_with_model(scaled, model, "scaled", "micro_cluster")
+    assignment = micro.join(mapping, "micro_cluster").select(
+        "client_id", F.col("micro_cluster").cast("int"), "segment"
     )
     assignment.write.mode("overwrite").parquet(f"{folder}/assignment")
     return spark.read.parquet(f"{folder}/assignment")
@@ -233,4 +249,4 @@ def segment_pca_view(
     comps = Components.fit(centres, "centroid", min(6, width))
     comps.save(spark, f"{folder}/fitted_centroid_pca")
     coords = comps.transform(centres, "micro_cluster", "centroid")
-    return coords.join(checked_broadcast(mapping), "micro_cluster")
+    return coords.join(mapping, "micro_cluster")

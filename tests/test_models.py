@@ -111,3 +111,19 @@ def test_positions_and_median_match_python(spark):
         values = [v for gg, _, v in rows if gg == g]
         assert medians[g] == (len(values), float(np.median(values)))
     assert 9 not in medians
+
+
+def test_positions_stay_exact_beyond_the_range_sample(spark):
+    """More rows than Spark samples for range boundaries, so each sampling would differ."""
+    rows = spark.range(0, 200_000, 1, 7).selectExpr("id AS k", "id % 3 AS g", "xxhash64(id) / 1e6 AS v")
+    ranked = with_positions(rows, [rows.v, rows.k], ["g"], "pos")
+    found = ranked.selectExpr("g", "pos", "lag(v) OVER (PARTITION BY g ORDER BY pos) > v AS falls").groupBy("g").agg(
+        {"*": "count", "pos": "max", "falls": "max"}
+    )
+    counts = ranked.select("g", "pos").distinct().groupBy("g").count().toPandas().set_index("g")["count"]
+    for row in found.toPandas().itertuples():
+        assert counts[row.g] == row[2:][found.columns.index("count(1)") - 1] == row[2:][found.columns.index("max(pos)") - 1]
+        assert not row[2:][found.columns.index("max(falls)") - 1]
+    values = rows.toPandas()
+    medians = {r["g"]: r["median"] for r in exact_median(rows, "g", "v", "k", "median").collect()}
+    assert medians == values.groupby("g")["v"].median().to_dict()
