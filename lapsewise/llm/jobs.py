@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.stored import new_folder, written
 from lapsewise.llm import (
     bpe, chat_trees, decontamination, pii, quality_rules, recompression_dedup, sharding, simhash, suffix_dedup, warc,
 )
 from lapsewise.llm.columns import text_or_empty
-from lapsewise.llm.tables import new_folder, written
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -31,8 +31,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.stored import new_folder, written
 from lapsewise.llm.columns import text_or_empty
-from lapsewise.llm.tables import new_folder, written
 
 MAGIC = b"\x1f\x8b\x08"
 FILE_BYTES, SPLIT_BYTES = 1 << 30, 8 << 20
