@@ -20,7 +20,7 @@ per batch, not once per document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,20 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.columns import text_or_empty, with_fields
 
-BUCKET_BYTES, BATCH_BYTES = 10 << 20, 3 << 20
+BUCKET_BYTES, BATCH_BYTES, PARCEL_BYTES = 10 << 20, 3 << 20, 12 << 20
 CODEC = ("zstd", 3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def squeezed(raw: bytes) -> bytes:
+    """Compressed bytes after their original size."""
+    return len(raw).to_bytes(8, "little") + pa.Codec(*CODEC).compress(raw, asbytes=True)
+
+
+def restored(blob: bytes) -> bytes:
+    return pa.Codec(*CODEC).decompress(blob[8:], int.from_bytes(blob[:8], "little"), asbytes=True)
+
+
 @dataclass
 class Segments:
     """Runs of windows: content, sort key, document, first unit and number of windows of each."""
@@ -59,13 +68,17 @@ class Segments:
         # Documents and starts grow slowly, so their differences compress well.
         parts[2], parts[3] = np.diff(parts[2], prepend=0), np.diff(parts[3], prepend=0)
         raw = b"".join([len(self.lengths).to_bytes(8, "little"), *(np.ascontiguousarray(p).tobytes() for p in parts)])
-        return len(raw).to_bytes(8, "little") + pa.Codec(*CODEC).compress(raw, asbytes=True)
+        return squeezed(raw)
+
+    @staticmethod
+    def joined(parts: list[Segments]) -> Segments:
+        return Segments(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Segments)))
 
     @staticmethod
     def unpacked(blobs: list[bytes]) -> Segments:
         columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for blob in blobs:
-            raw = pa.Codec(*CODEC).decompress(blob[8:], int.from_bytes(blob[:8], "little"), asbytes=True)
+            raw = restored(blob)
             n, at = int.from_bytes(raw[:8], "little"), 8
             for column, kind in zip(columns, ("<u4", "<u4", "<i8", "<i8", "u1", "u1"), strict=True):
                 count = n if column is not columns[5] else len(raw) - at
@@ -150,12 +163,19 @@ def _pairs(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return mixed(docs.astype(np.uint64) * MIX + keys.astype(np.uint64))
 
 
-def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _squeeze_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.array([squeezed(t.as_py()) for t in batch.column(1)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc", "text"])
+
+
+def _in_batches(batches: Iterator[pa.RecordBatch], squeezed_texts: bool = False) -> Iterator[list[tuple]]:
     """Rows gathered until their texts, the second column, fill ``BATCH_BYTES``."""
     rows, size = [], 0
     for batch in batches:
         for i in range(batch.num_rows):
-            rows.append(tuple(c[i].as_py() if k < 2 else c[i] for k, c in enumerate(batch.columns)))
+            doc, text, *more = (c[i] for c in batch.columns)
+            rows.append((doc.as_py(), restored(text.as_py()) if squeezed_texts else text.as_py(), *more))
             size += len(rows[-1][1])
             if size >= BATCH_BYTES:
                 yield rows
@@ -164,7 +184,7 @@ def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield rows
 
 
-def _longs(values: pa.Scalar) -> np.ndarray:
+def _numbers(values: pa.Scalar) -> np.ndarray:
     return values.values.to_numpy() if values.is_valid else np.zeros(0, np.int64)
 
 
@@ -182,7 +202,8 @@ def cut_repeats(
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), text_or_empty(text_col).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, 2 * total // BUCKET_BYTES)
+    # Keys take about a quarter of the text's size, and so do the segments that share one.
+    buckets = max(8, total // (2 * BUCKET_BYTES))
 
     def dealt_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_batches(batches):
@@ -195,16 +216,26 @@ def cut_repeats(
     def shared_keys(table: pa.Table) -> pa.Table:
         s = Segments.unpacked(table.column("segments").to_pylist())
         shared = in_several_documents(s.docs, s.keys)
-        return pa.table({"doc": s.docs[shared], "key": s.keys[shared].astype(np.int64)})
+        return pa.table({"doc": s.docs[shared], "key": s.keys[shared].view(np.int32)})
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _in_batches(batches):
-            s = segments_of([r[0] for r in some], [r[1] for r in some])
-            shared = [_pairs(np.full(len(k), doc), k) for doc, _, keys in some for k in [_longs(keys)]]
-            s = s.take(np.flatnonzero(np.isin(_pairs(s.docs, s.keys), np.concatenate(shared))))
+        def parcels() -> Iterator[pa.RecordBatch]:
+            s = Segments.joined(held)
             later = later_copies(s)
             yield from _parcels(s.take(np.flatnonzero(~later)), buckets, _hits(s)[later])
 
+        held: list[Segments] = []
+        for some in _in_batches(batches, squeezed_texts=True):
+            s = segments_of([r[0] for r in some], [r[1] for r in some])
+            shared = [_pairs(np.full(len(k), doc), k) for doc, _, keys in some for k in [_numbers(keys).astype(np.int32).view(np.uint32)]]
+            held.append(s.take(np.flatnonzero(np.isin(_pairs(s.docs, s.keys), np.concatenate(shared)))))
+            # Small parcels compress badly, so a few batches share them.
+            if sum(len(h.data) for h in held) >= PARCEL_BYTES:
+                yield from parcels()
+                held.clear()
+        if held:
+            yield from parcels()
+
     def found(table: pa.Table) -> pa.Table:
         hits = [np.frombuffer(h, "<i8").reshape(-1, 2) for h in table.column("hits").drop_null().to_pylist()]
         if packed := table.column("segments").drop_null().to_pylist():
@@ -225,16 +256,18 @@ def cut_repeats(
         for batch in batches:
             made = []
             for text, spans in zip(batch.column(1), batch.column(2)):
-                packed = _longs(spans)
-                made.append(cut(text.as_py(), packed // 256, packed % 256))
+                packed = _numbers(spans)
+                made.append(cut(restored(text.as_py()), packed // 256, packed % 256))
             columns = pa.RecordBatch.from_pylist(made, schema=pa.schema([(n, types[k]) for n, k in result.items()]))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns.columns], names=[id_col, *result])
 
     types = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
     known = rows.where("doc IS NOT NULL")
-    shared = known.mapInArrow(dealt_keys, PARCEL).groupBy("bucket").applyInArrow(shared_keys, "doc long, key long")
-    marked = known.join(shared.groupBy("doc").agg(F.collect_list("key").alias("keys")), "doc").select("doc", "text", "keys")
+    shared = known.mapInArrow(dealt_keys, PARCEL).groupBy("bucket").applyInArrow(shared_keys, "doc long, key int")
+    # Texts cross the network twice, squeezed.
+    small = rows.mapInArrow(_squeeze_texts, rows.schema)
+    marked = small.join(shared.groupBy("doc").agg(F.collect_list("key").alias("keys")), "doc").select("doc", "text", "keys")
     hits = marked.mapInArrow(dealt, PARCEL).groupBy("bucket").applyInArrow(found, "doc long, span long")
     spans = hits.groupBy("doc").agg(F.collect_list("span").alias("spans"))
     schema = with_fields(rows.select(F.col("doc").alias(id_col)).schema, **result)
-    return rows.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(finished, schema)
+    return small.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(finished, schema)
