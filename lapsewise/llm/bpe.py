@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.columns import text_or_empty, with_fields
+from lapsewise.llm.columns import map_batches, text_or_empty, with_fields
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,4 +129,4 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=names)
 
     at, names = encoded.columns.index(ids_col), [*encoded.columns, into]
-    return encoded.mapInArrow(decoded, with_fields(encoded.schema, **{into: "binary"}))
+    return map_batches(encoded, decoded, with_fields(encoded.schema, **{into: "binary"}))

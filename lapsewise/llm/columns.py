@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -31,3 +34,17 @@ def words_of(text: Column) -> Column:
 def with_fields(schema: StructType, **kinds: str) -> StructType:
     """A new schema with further columns, each given as ``name="type"``."""
     return StructType([*schema.fields, *(StructField(n, _parse_datatype_string(k)) for n, k in kinds.items())])
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` for columns of any name, such as ``a.b``.
+
+    Columns are matched by position; ``function`` need not name them."""
+    inner = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(schema.fields)])
+    names = inner.names
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            yield pa.RecordBatch.from_arrays(batch.columns, names=names)
+
+    return rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))).mapInArrow(renamed, inner).toDF(*schema.names)

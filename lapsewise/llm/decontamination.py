@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapsewise.llm.columns import spare_name, text_or_empty, with_fields
+from lapsewise.llm.columns import map_batches, spare_name, text_or_empty, with_fields
 
 #: 1: the position counts; 0: any word may stand there.
 MASKS = ("11111", "1101011")
@@ -124,7 +124,7 @@ def _scan(docs: DataFrame, text_col: str, keep: list[str], schema, make: Callabl
                 part = batch.slice(start, 500)
                 yield make(part.select(range(len(keep))), part.column(len(keep)).to_pylist())
 
-    return rows.mapInArrow(scanned, schema)
+    return map_batches(rows, scanned, schema)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",

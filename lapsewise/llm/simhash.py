@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapsewise.functions.stored import written
-from lapsewise.llm.columns import spare_name, text_or_empty, with_fields
+from lapsewise.llm.columns import map_batches, spare_name, text_or_empty, with_fields
 from lapsewise.llm.components import connected_components
 
 SEED = 42
@@ -68,7 +68,7 @@ def add_fingerprints(docs: DataFrame, into: str, text_col: str = "text", shingle
             )
 
     schema = with_fields(rows.drop(text).schema, **{into: "long"})
-    return rows.mapInArrow(hashed, schema)
+    return map_batches(rows, hashed, schema)
 
 
 def close_pairs(prints: DataFrame, column: str, max_bits: int = 2, blocks: int = 6) -> DataFrame:
