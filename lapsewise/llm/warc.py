@@ -69,9 +69,10 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
     folder = folder or new_folder(pages.sparkSession, "warc")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         text_or_empty(html_col).cast("binary").alias("html"))
-    marked = rows.where("id IS NOT NULL").select("id", F.sha1("html").alias("sha"))
+    rows = rows.withColumn("sha", F.sha1("html"))
+    marked = rows.where("id IS NOT NULL").select("id", "sha")
     kept = marked.groupBy("sha").agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1")
-    revisits = marked.join(kept, "sha").where("id != kept").select("id", "kept").distinct()
+    revisits = marked.join(kept, "sha").where("id != kept").select("id", "sha", "kept").distinct()
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(folder)
@@ -94,7 +95,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
             out.close()
             yield done()
 
-    return written(rows.join(revisits, "id", "left").mapInArrow(stored, "path string, bytes long, records long"), "manifest")
+    # By payload too: an id may repeat with another page.
+    found = rows.join(revisits, ["id", "sha"], "left").drop("sha")
+    return written(found.mapInArrow(stored, "path string, bytes long, records long"), "manifest")
 
 
 def _inflated(file: io.BufferedReader, at: int, most: int | None = None) -> tuple[bytes, int]:
