@@ -48,7 +48,7 @@ class MinMaxScaler:
                 parts.append((vector[i] - F.lit(lo)) / F.lit(hi - lo))
             else:
                 parts.append(F.lit(0.0))
-        return F.array(*parts)
+        return F.array(*parts).cast("array<double>")
 
     def transform(self, vectors: DataFrame, column: str = "vector", out: str = "scaled") -> DataFrame:
         check = F.when(

@@ -165,8 +165,8 @@ def _month_end(index: Column) -> Column:
     return F.last_day(F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)))
 
 
-def monthly_churn_backtest(clean: DataFrame, segments: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Churn share per segment at every month end, from lines ordered up to that day.
+def month_end_states(clean: DataFrame) -> DataFrame:
+    """Each client at every month end since its first order: ``n_orders``, ``first_order``, ``date_order`` (the latest).
 
     Each order date is the client's latest order for the month ends from
     its own month up to the month before the client's next order, so every
@@ -186,7 +186,7 @@ def monthly_churn_backtest(clean: DataFrame, segments: DataFrame, thresholds: Da
         F.lead("date_order").over(by_client).alias("next_order"),
     )
     upto = F.coalesce(_month_index(F.col("next_order")) - 1, last_index)
-    month_ends = states.select(
+    return states.select(
         "*",
         F.explode(
             F.when(
@@ -195,9 +195,13 @@ def monthly_churn_backtest(clean: DataFrame, segments: DataFrame, thresholds: Da
             ).otherwise(F.array().cast("array<int>"))
         ).alias("month"),
     ).withColumn("as_of", _month_end(F.col("month")))
+
+
+def monthly_churn_backtest(clean: DataFrame, segments: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Churn share per segment at every month end, from lines ordered up to that day."""
     span = days_between(F.col("date_order"), F.col("first_order"))
     gap = ratio(span, F.col("n_orders") - 1)
-    eligible = month_ends.where((F.col("n_orders") >= 2) & (gap > 1)).select(
+    eligible = month_end_states(clean).where((F.col("n_orders") >= 2) & (gap > 1)).select(
         "client_id",
         "as_of",
         ratio(days_between(F.col("as_of"), F.col("date_order")), gap).alias("churn_factor"),

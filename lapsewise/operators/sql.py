@@ -262,6 +262,19 @@ TREND_RATIOS_SQL = with_ctes(f"SELECT client_id, {TREND_NAMES} FROM trends", BAS
 
 NONPOSITIVE_FLAGS_SQL = with_ctes("SELECT client_id, nonpos_2, nonpos_3, nonpos_6 FROM trends", BASE_CTES, TREND_CTES)
 
+COHORT_RETENTION_SQL = with_ctes(
+    """SELECT CAST(s.cohort AS DATE) AS cohort, CAST(datediff('month', s.cohort, m.month) AS INTEGER) AS months_since, s.cohort_size,
+              count(DISTINCT c.client_id) AS n_active, count(DISTINCT c.client_id) / s.cohort_size AS retention,
+              coalesce(sum(c.sales_net), 0) AS revenue
+       FROM (SELECT date_trunc('month', first_order) AS cohort, count(*) AS cohort_size FROM rhythm GROUP BY 1) s
+       JOIN (SELECT unnest(range(date_trunc('month', min(date_order)), max(date_order) + INTERVAL 1 DAY, INTERVAL 1 MONTH))::DATE
+                    AS month FROM clean) m ON m.month >= s.cohort
+       LEFT JOIN (SELECT c.*, date_trunc('month', r.first_order) AS cohort FROM clean c JOIN rhythm r USING (client_id)) c
+              ON c.cohort = s.cohort AND date_trunc('month', c.date_order) = m.month
+       GROUP BY s.cohort, m.month, s.cohort_size""",
+    BASE_CTES,
+)
+
 REFERENCE_SQL = {
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
     "incomplete_lines": INCOMPLETE_LINES_SQL,
@@ -279,4 +292,5 @@ REFERENCE_SQL = {
     "latest_order_window": LATEST_ORDER_WINDOW_SQL,
     "trend_ratios": TREND_RATIOS_SQL,
     "nonpositive_flags": NONPOSITIVE_FLAGS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.stored import published
-from lapsewise.operators import cleaning, features, labels, orders, profile
+from lapsewise.operators import cleaning, features, labels, orders, profile, retention
 from lapsewise.plans.tables import order_lines
 from lapsewise.schema import DEFAULT_AS_OF
 from lapsewise.session import dataset_folder
@@ -117,3 +117,8 @@ def trend_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nonpositive_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-positive amount flags over the last 2, 3 and 6 orders."""
     return features.nonpositive_flags(clean_lines(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new clients that order in later months, and their revenue."""
+    return retention.cohort_retention(clean_lines(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.sources.tables import read_centroids, read_order_lines, read_thresholds
+from lapsewise.sources.tables import read_centroids, read_order_lines, read_segment_map, read_thresholds
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,3 +21,7 @@ def churn_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def micro_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_centroids(spark, table_path(tables_dir, "micro_centroids"))
+
+
+def micro_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_segment_map(spark, table_path(tables_dir, "micro_segments"))

@@ -47,5 +47,11 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_segment_map(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    require_columns(df, ["micro_cluster", "segment"], "micro-cluster segments")
+    return df.select(F.col("micro_cluster").cast("int"), F.col("segment").cast("int"))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
