@@ -165,9 +165,12 @@ def parse(path: str, offset: int, content: bytes) -> dict:
 
 def read_archives(spark: SparkSession, manifest: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record of the files in ``manifest`` (``path`` and ``bytes``)."""
+    count = manifest.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    # Splits are tiny rows with much work behind each, so their tasks are counted out, not left to row sizes.
+    tasks = max(min(count, 2 * spark.sparkContext.defaultParallelism), count // 16)
     splits = manifest.where("bytes > 0").select(
         "path", "bytes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(split_bytes).cast("bigint"))).alias("start")
-    ).repartition("path", "start")
+    ).repartition(tasks, "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
