@@ -115,7 +115,7 @@ def segments_of(ids: list[int], texts: list[bytes]) -> Segments:
     begin = ends[starts] - sizes[starts]
     lengths = ends[starts + runs + WINDOW - 2] - begin
     data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    return Segments(data[spread(begin, lengths)], lengths, (keys[new] >> np.uint64(32)).astype(np.uint32),
+    return Segments(data, begin, lengths, (keys[new] >> np.uint64(32)).astype(np.uint32),
                     np.array(ids, np.int64)[owner], starts - firsts[owner], runs)
 
 

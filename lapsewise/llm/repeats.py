@@ -45,22 +45,21 @@ def restored(blob: bytes) -> bytes:
 
 @dataclass
 class Segments:
-    """Runs of windows: content, sort key, document, first unit and number of windows of each."""
+    """Runs of windows: where the content of each lies in ``data``, sort key, document, first unit and number of windows.
+
+    Fresh segments overlap in the texts they come from; ``take`` gives each its own copy, end to end."""
 
     data: np.ndarray
+    offsets: np.ndarray
     lengths: np.ndarray
     keys: np.ndarray
     docs: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
 
-    @property
-    def offsets(self) -> np.ndarray:
-        return np.cumsum(self.lengths) - self.lengths
-
     def take(self, which: np.ndarray) -> Segments:
-        data = self.data[spread(self.offsets[which], self.lengths[which])]
-        return Segments(data, *(x[which] for x in (self.lengths, self.keys, self.docs, self.starts, self.windows)))
+        data, lengths = self.data[spread(self.offsets[which], self.lengths[which])], self.lengths[which]
+        return Segments(data, np.cumsum(lengths) - lengths, lengths, *(x[which] for x in (self.keys, self.docs, self.starts, self.windows)))
 
     def packed(self) -> bytes:
         parts = [self.lengths.astype("<u4"), self.keys.astype("<u4"), self.docs.astype("<i8"),
@@ -72,7 +71,10 @@ class Segments:
 
     @staticmethod
     def joined(parts: list[Segments]) -> Segments:
-        return Segments(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Segments)))
+        """Segments of several ``take`` results."""
+        whole = Segments(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Segments)))
+        whole.offsets = np.cumsum(whole.lengths) - whole.lengths
+        return whole
 
     @staticmethod
     def unpacked(blobs: list[bytes]) -> Segments:
@@ -86,7 +88,8 @@ class Segments:
                 at += column[-1].nbytes
             columns[2][-1], columns[3][-1] = np.cumsum(columns[2][-1]), np.cumsum(columns[3][-1])
         lengths, keys, docs, starts, windows, data = (np.concatenate(c) for c in columns)
-        return Segments(data, lengths.astype(np.int64), keys, docs, starts, windows.astype(np.int64))
+        lengths = lengths.astype(np.int64)
+        return Segments(data, np.cumsum(lengths) - lengths, lengths, keys, docs, starts, windows.astype(np.int64))
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -211,7 +214,7 @@ def cut_repeats(
             _, once = np.unique(_pairs(s.docs, s.keys), return_index=True)
             once.sort()
             none = np.zeros(len(once), np.int64)
-            yield from _parcels(Segments(s.data[:0], none, s.keys[once], s.docs[once], none, none), buckets, none[:0])
+            yield from _parcels(Segments(s.data[:0], none, none, s.keys[once], s.docs[once], none, none), buckets, none[:0])
 
     def shared_keys(table: pa.Table) -> pa.Table:
         s = Segments.unpacked(table.column("segments").to_pylist())

@@ -51,7 +51,7 @@ def segments_of(ids: list[int], texts: list[bytes], length: int = LENGTH, gram:
     starts, owner = at[new], owner[new]
     lengths = runs + length - 1
     key = np.concatenate(keys)[starts] if keys else np.zeros(0, np.uint32)
-    return Segments(data[spread(starts, lengths)], lengths, key, np.array(ids, np.int64)[owner], starts - firsts[owner], runs)
+    return Segments(data, starts, lengths, key, np.array(ids, np.int64)[owner], starts - firsts[owner], runs)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
