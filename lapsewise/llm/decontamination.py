@@ -5,11 +5,13 @@ rest, so a replaced word hides a passage from some masks but not from all: with
 default masks, every run of 13 words of which at most two differ is hit. A hit fixes
 how the document and the item line up; the words around it are then compared in
 place. A document counts as contaminated if some 13 consecutive item words (the
-whole item, if shorter) agree with it in at least 80 % of the places.
+whole item, if shorter) agree with it in at least 80 % of the places. Items of fewer
+than 12 words have masks of their own, which no allowed replacement can hide them from.
 
-Words are runs of letters, digits and underscores in lower case. Null and empty
-texts match nothing, and neither do items of fewer than five words, which occur in
-clean text by chance. The benchmark is read in blocks of bounded size, and all
+Words are runs of letters, digits and underscores in lower case; in scripts without
+spaces a whole sentence may be one. Null and empty texts match nothing. Items of fewer
+than five words must occur word for word, and do so wherever a text holds the phrase,
+even by chance. The benchmark is read in blocks of bounded size, and all
 documents are scanned for each block, so it may be of any length.
 """
 
@@ -26,12 +28,19 @@ from lapsewise.llm.columns import map_batches, spare_name, text_or_empty, with_f
 
 #: 1: the position counts; 0: any word may stand there.
 MASKS = ("11111", "1101011")
+#: For items of 5 to 11 words, which may be too short for a hit by the others.
+SHORT_MASKS = ("1111", "11101", "11011", "10111")
 WINDOW, MIN_SHARE = 13, 0.8
 #: Words of benchmark text sent to the tasks at a time.
 BLOCK_WORDS = 500_000
 WORD = re.compile(r"\w+")
 
 
+def masks_for(n_words: int, masks: tuple[str, ...] = MASKS) -> tuple[str, ...]:
+    """The masks that find an item of so many words."""
+    return masks if n_words >= 12 else SHORT_MASKS if n_words >= 5 else ("1" * n_words,)
+
+
 class Block:
     """Some benchmark items, indexed by the seeds they contain."""
 
@@ -43,11 +52,14 @@ class Block:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.words = np.array(words, np.int64)
         self.item_of = np.repeat(np.arange(len(items)), self.lengths)
-        self.masks = [[k for k, c in enumerate(m) if c == "1"] for m in masks]
+        masks_of = [masks_for(n, masks) for n in self.lengths.tolist()]
+        used = sorted({m for ms in set(masks_of) for m in ms})
+        self.masks = [[k for k, c in enumerate(m) if c == "1"] for m in used]
         self.seeds = []
-        for mask in self.masks:
+        for name, mask in zip(used, self.masks, strict=True):
+            sought = np.array([name in ms for ms in masks_of])
             at = np.arange(max(0, len(self.words) - mask[-1]))
-            at = at[self.item_of[at] == self.item_of[at + mask[-1]]] if len(at) else at
+            at = at[(self.item_of[at] == self.item_of[at + mask[-1]]) & sought[self.item_of[at]]] if len(at) else at
             keys = self._keys(self.words, at, mask)
             order = np.argsort(keys, kind="stable")
             self.seeds.append((keys[order], at[order]))
@@ -104,7 +116,7 @@ def benchmark_blocks(
     items, size = [], 0
     for item, text in benchmark.select(item_col, text_or_empty(text_col)).toLocalIterator():
         words = WORD.findall(text.lower())
-        if len(words) >= 5:
+        if words:
             items.append((item, words))
             size += len(words)
         if size >= block_words:
