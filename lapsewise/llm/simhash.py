@@ -111,10 +111,11 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of their near-duplicate group.
 
-    Of rows that share an id, one stays; rows without an id all stay.
+    Rows that share an id but not their text are judged apart; rows without an id all stay.
     """
-    known = docs.where(F.col(id_col).isNotNull())
-    groups = near_duplicate_groups(known, id_col, text_col, shingle_words, max_bits)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    first = known.join(later, id_col, "left_anti").dropDuplicates([id_col]).select(*(f"`{c}`" for c in docs.columns))
+    row = spare_name(docs, "id_and_text")
+    known = docs.where(F.col(id_col).isNotNull()).withColumn(row, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = near_duplicate_groups(known, row, text_col, shingle_words, max_bits)
+    later = groups.where(F.col(row) != F.col("component_id")).select(row).distinct()
+    first = known.join(later, row, "left_anti").dropDuplicates([row]).select(*(f"`{c}`" for c in docs.columns))
     return first.union(docs.where(F.col(id_col).isNull()))
