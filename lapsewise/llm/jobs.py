@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.stored import new_folder, written
 from lapsewise.llm import (
-    bpe, chat_trees, decontamination, pii, quality_rules, recompression_dedup, sharding, simhash, suffix_dedup, warc,
+    bpe, chat_trees, decontamination, manifest, pii, posting_lists, quality_rules, recompression_dedup, sharding, simhash, suffix_dedup, warc,
 )
 from lapsewise.llm.columns import text_or_empty
 
@@ -125,3 +125,24 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once 13-word passages of earlier documents are cut."""
     found = recompression_dedup.cut_repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return posting_lists.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def prove_documents(docs: DataFrame, received: str) -> DataFrame:
+    """Prove for every document that it belongs to the dataset, and show which were changed.
+
+    ``received`` is a column with the text as someone hands it over; a text that differs from
+    the one the dataset was hashed with leads to another root.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    claimed = F.when(~F.col(received).eqNullSafe(F.col("text")), manifest.row_hash(*fields, F.col(received)))
+    leaf = manifest.row_hash(*fields, F.col("text"))
+    proven = manifest.prove_rows(docs, F.col("source"), F.col("doc_id"), leaf, claimed, F.col("doc_id"))
+    return proven.select(
+        F.col("kept").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
