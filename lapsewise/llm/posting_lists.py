@@ -32,6 +32,8 @@ LIST_ROWS, SAMPLE_ROWS, CENTRE_ROWS = 128, 8192, 16
 BOUNDARY, COPIES = 1.02, 4
 #: Share of the true neighbours that the lists must hold on the sample.
 WANTED_RECALL = 0.97
+#: Lists that a query reads before the others.
+FIRST_LISTS = 16
 #: Vectors of a posting list that meet in one task.
 BLOCK_ROWS = 16_384
 
@@ -146,12 +148,20 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 10, id_col: str = "vec_i
     for row in postings.where("first").groupBy("list").count().collect():
         sizes[row[0]] = row[1]
     queries = written(rows.where("asked").groupBy("vector").agg(F.min("id").alias("query")), "queries")
-    probes = written(queries.mapInArrow(_probe(lists, sizes, k), "list int, query bigint, vector array<double>"), "probes")
-    left, right, keys = paired_blocks(postings, probes, "list", "vector", "query", BLOCK_ROWS)
-    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compare(k), "query bigint, score double, id bigint")
-    best = met.groupBy("query").agg(
-        F.slice(F.array_sort(F.collect_set(F.struct("score", "id"))), 1, k + 1).alias("best")
-    )
+    probes = written(queries.mapInArrow(_probe(lists, sizes, k), "list int, turn int, query bigint, vector array<double>"), "probes")
+
+    def read(asked: DataFrame) -> DataFrame:
+        left, right, keys = paired_blocks(postings, asked, "list", "vector", "query", BLOCK_ROWS)
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compare(k), "query bigint, score double, id bigint")
+
+    def best_of(met: DataFrame) -> DataFrame:
+        return met.groupBy("query").agg(F.slice(F.array_sort(F.collect_set(F.struct("score", "id"))), 1, k + 1).alias("best"))
+
+    # What the first lists hold bounds what the others have to report.
+    ahead = written(best_of(read(probes.where(F.col("turn") < FIRST_LISTS).withColumn("within", F.lit(float("inf"))))), "nearest-lists")
+    within = ahead.select("query", F.coalesce(F.get("best", F.lit(k)).score, F.lit(float("inf"))).alias("within"))
+    later = read(probes.where(F.col("turn") >= FIRST_LISTS).join(within, "query"))
+    best = best_of(ahead.select("query", F.inline("best")).union(later))
     answers = rows.where("asked").select("id", "vector").distinct().join(queries.join(best, "query"), "vector")
     others = F.slice(F.filter("best", lambda b: b.id != F.col("id")), 1, k)
     return answers.select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "found")).select(
@@ -188,39 +198,43 @@ def _probe(lists: Lists, sizes: np.ndarray, k: int):
                 far = lists.walk(_matrix(part.column("vector")), lists.reach)
                 read = far <= lists.reach * far.min(1, keepdims=True)
                 read |= ((read * sizes).sum(1) <= k)[:, None]
-                row, to = np.nonzero(read & (sizes > 0))
+                read &= sizes > 0
+                turn = np.argsort(np.argsort(np.where(read, far, np.nan), 1), 1)
+                row, to = np.nonzero(read)
                 sent = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(to, pa.int32()), sent.column("query"), sent.column("vector").cast(pa.list_(pa.float64()))],
-                    names=["list", "query", "vector"],
+                    [pa.array(to, pa.int32()), pa.array(turn[row, to], pa.int32()), sent.column("query"), sent.column("vector").cast(pa.list_(pa.float64()))],
+                    names=["list", "turn", "query", "vector"],
                 )
 
     return probe
 
 
 def _compare(k: int):
-    """The ``k + 1`` nearest of a block of a posting list for each query."""
+    """The ``k + 1`` nearest of a block of a posting list for each query, as far as they are ``within`` its bound."""
 
     def compare(postings: pa.Table, probes: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
         if postings.num_rows and probes.num_rows:
             held, ids = _matrix(postings["vector"]), postings["ids"].combine_chunks()
             starts, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-            points, asked = _matrix(probes["vector"]), probes["query"].to_numpy()
+            points, asked, within = _matrix(probes["vector"]), probes["query"].to_numpy(), probes["within"].to_numpy()
             for low in range(0, len(points), 256):
-                found.append(_nearest_of(points[low : low + 256], asked[low : low + 256], held, starts, flat, k + 1))
+                part = slice(low, low + 256)
+                found.append(_nearest_of(points[part], asked[part], within[part], held, starts, flat, k + 1))
         query, score, vec = map(np.concatenate, zip(*found))
         return pa.table({"query": query, "score": score, "id": vec})
 
     return compare
 
 
-def _nearest_of(points, asked, held, starts, flat, k):
+def _nearest_of(points: np.ndarray, asked: np.ndarray, within: np.ndarray, held: np.ndarray, starts: np.ndarray, flat: np.ndarray, k: int):
+    """Queries, scores and ids; the ids of vector ``i`` are ``flat[starts[i]:starts[i + 1]]``."""
     rough = _squares(points, held)
     bound = np.partition(rough, k - 1, 1)[:, k - 1] if len(held) > k else rough.max(1)
     # The matrix product is off in the last digits: what may be as near as the k-th is measured exactly.
     slack = 1e-12 * ((points ** 2).sum(1).max() + (held ** 2).sum(1).max())
-    row, at = np.nonzero(rough <= bound[:, None] + slack)
+    row, at = np.nonzero(rough <= np.minimum(bound, within ** 2)[:, None] + slack)
     score = np.sqrt(((points[row] - held[at]) ** 2).sum(1))
     copies = starts[at + 1] - starts[at]
     row, score = np.repeat(row, copies), np.repeat(score, copies)
