@@ -7,6 +7,8 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from lapsewise.functions.stored import commit, current
+
 T = TypeVar("T")
 
 
@@ -14,12 +16,12 @@ class ModelNotTrainedError(FileNotFoundError):
     """A saved model that a job needs does not exist."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def require_saved(spark: SparkSession, path: str, what: str) -> str:
+    """The folder of the current version of the model at ``path``."""
+    folder = current(spark, path)
+    if folder is None:
+        raise ModelNotTrainedError(f"{what} has not been trained: nothing saved at {path}")
+    return folder
 
 
 def load_or_fit(
@@ -27,16 +29,12 @@ def load_or_fit(
 ) -> T:
     """Load the model at ``path``, or fit and save one when nothing is there.
 
-    Only a missing path leads to a refit; a model that exists but cannot be
+    Only a missing model leads to a refit; a model that exists but cannot be
     read raises, so a damaged model is never silently replaced.
     """
-    if path_exists(spark, path):
-        return load(path)
+    folder = current(spark, path)
+    if folder is not None:
+        return load(f"{folder}/model")
     model = fit()
-    save(model, path)
+    commit(spark, path, lambda f: save(model, f"{f}/model"))
     return model
-
-
-def require_saved(spark: SparkSession, path: str, what: str) -> None:
-    if not path_exists(spark, path):
-        raise ModelNotTrainedError(f"{what} has not been trained: nothing saved at {path}")

@@ -98,12 +98,12 @@ def churn_features(clean: DataFrame, labels: DataFrame) -> DataFrame:
 
 def dropped_non_finite_clients(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled clients left out of the features, with their zero baselines named."""
+    return dropped_from_trends(labelled_trends(clean, labels))
+
+
+def dropped_from_trends(trends: DataFrame) -> DataFrame:
     zero = names_where([(c, F.col(c) == 0) for c in BASELINE_COLUMNS])
-    return (
-        labelled_trends(clean, labels)
-        .where(~_all_baselines_nonzero())
-        .select("client_id", "segment", "label", zero.alias("zero_baselines"))
-    )
+    return trends.where(~_all_baselines_nonzero()).select("client_id", "segment", "label", zero.alias("zero_baselines"))
 
 
 def feature_statistics(features: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.columns import as_date
+from lapsewise.functions.stored import written
 from lapsewise.models.clustering import nearest_centre
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
 from lapsewise.operators import cleaning, profile, retention
@@ -53,7 +54,7 @@ def segment_migration(
     def segments(points: DataFrame) -> DataFrame:
         return nearest_centre(scaler.transform(points), micro_centroids(spark, tables_dir)).join(mapping, "micro_cluster")
 
-    before = vectors(first_day).cache()
+    before = written(vectors(first_day), "profile-vectors")
     scaler = MinMaxScaler.fit(before)
     after = vectors(second_day).join(before.select("client_id"), "client_id", "left_semi")
     return retention.segment_migration(segments(before), segments(after))

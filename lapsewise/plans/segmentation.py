@@ -12,9 +12,10 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.stored import commit, current, latest, published, written
 from lapsewise.models import clustering, hierarchy
 from lapsewise.models.pca import Components
-from lapsewise.models.persistence import load_or_fit, path_exists, require_saved
+from lapsewise.models.persistence import load_or_fit, require_saved
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
 from lapsewise.operators import cleaning, profile
 from lapsewise.plans.tables import micro_centroids, order_lines
@@ -38,9 +39,9 @@ def saved_vocabulary(spark: SparkSession, lines: DataFrame, model_dir: str, fit_
     path = f"{model_dir}/vocabulary"
     if not fit_missing:
         require_saved(spark, path, "the channel vocabulary")
-    if not path_exists(spark, path):
-        cleaning.channel_vocabulary(lines).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if current(spark, path) is None:
+        published(cleaning.channel_vocabulary(lines).coalesce(1), path)
+    return latest(spark, path)
 
 
 def profile_from_lines(lines: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -78,25 +79,25 @@ def scaled_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(client_id, scaled) with a scaler fitted on these clients."""
     lines = order_lines(spark, tables_dir)
     # Client grain, read by the fit and again by the transform.
-    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))).cache()
+    vectors = written(profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))), "profile-vectors")
     return MinMaxScaler.fit(vectors).transform(vectors)
 
 
 def minmax_scaled_profile(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Client profiles as vectors scaled to [0, 1]; the scaler's minima and maxima are saved."""
     lines = order_lines(spark, tables_dir)
-    vectors = profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))).cache()
+    vectors = written(profile_vector(profile_from_lines(lines, cleaning.channel_vocabulary(lines))), "profile-vectors")
     scaler = MinMaxScaler.fit(vectors)
-    scaler.save(spark, f"{_model_dir(spark, tables_dir, model_dir)}/profile_scaler")
+    commit(spark, f"{_model_dir(spark, tables_dir, model_dir)}/profile_scaler", lambda f: scaler.save(spark, f"{f}/model"))
     return scaler.transform(vectors)
 
 
 def _stage_one(spark: SparkSession, tables_dir: str, model_dir: str, k: int, seed: int, fit_missing: bool = True):
     lines = order_lines(spark, tables_dir)
     vocab = saved_vocabulary(spark, lines, model_dir, fit_missing)
-    vectors = profile_vector(profile_from_lines(lines, vocab)).cache()
+    vectors = written(profile_vector(profile_from_lines(lines, vocab)), "profile-vectors")
     scaler = fitted_scaler(spark, vectors, f"{model_dir}/scaler", fit_missing)
-    scaled = scaler.transform(vectors).cache()
+    scaled = written(scaler.transform(vectors), "scaled-profiles")
     model = _kmeans(spark, f"{model_dir}/micro_kmeans", scaled, "scaled", k, seed, fit_missing)
     return scaled, model, scaler.width
 
@@ -113,7 +114,7 @@ def macro_segments(
     spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 0, model_dir: str | None = None
 ) -> DataFrame:
     """Second stage on the saved micro-cluster centres, each centre weighing the same."""
-    centres = micro_centroids(spark, tables_dir).cache()
+    centres = micro_centroids(spark, tables_dir)
     width = centres.agg(F.max(F.size("centroid"))).first()[0]
     path = f"{_model_dir(spark, tables_dir, model_dir)}/given_centres_kmeans"
     model = _kmeans(spark, path, centres, "centroid", k, seed)
@@ -131,12 +132,12 @@ def _segment_map(
     path = f"{folder}/segment_map"
     if not fit_missing:
         require_saved(spark, path, "the segment of each micro-cluster")
-    if not path_exists(spark, path):
+    if current(spark, path) is None:
         centres = clustering.model_centres(model, spark)
         second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", segments, seed)
         mapping = clustering.macro_segments(centres, second, width).select("micro_cluster", "segment")
-        mapping.coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+        published(mapping.coalesce(1), path)
+    return latest(spark, path)
 
 
 def segment_clients(
@@ -161,8 +162,7 @@ def segment_clients(
     assignment = micro.join(mapping, "micro_cluster").select(
         "client_id", F.col("micro_cluster").cast("int"), "segment"
     )
-    assignment.write.mode("overwrite").parquet(f"{folder}/assignment")
-    return spark.read.parquet(f"{folder}/assignment")
+    return published(assignment, f"{folder}/assignment")
 
 
 def assign_to_given_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def profile_hierarchy(
 
 def _centroid_components(spark: SparkSession, tables_dir: str, model_dir: str | None) -> Components:
     comps = Components.fit(micro_centroids(spark, tables_dir), "centroid", 6)
-    comps.save(spark, f"{_model_dir(spark, tables_dir, model_dir)}/centroid_pca")
+    commit(spark, f"{_model_dir(spark, tables_dir, model_dir)}/centroid_pca", lambda f: comps.save(spark, f"{f}/model"))
     return comps
 
 
@@ -242,11 +242,10 @@ def segment_pca_view(
     """Fitted micro-cluster centres on their six components, with their segment."""
     folder = _model_dir(spark, tables_dir, model_dir)
     scaled, model, width = _stage_one(spark, tables_dir, folder, 500, seed)
+    mapping = _segment_map(spark, folder, model, width, 3, seed, True)
     micro = clustering.micro_clusters(scaled, model, width)
-    centres = micro.select("micro_cluster", "centroid").dropDuplicates(["micro_cluster"]).cache()
-    second = _kmeans(spark, f"{folder}/segment_kmeans", centres, "centroid", 3, seed)
-    mapping = clustering.macro_segments(centres, second, width).select("micro_cluster", "segment")
+    centres = written(micro.groupBy("micro_cluster").agg(F.first("centroid").alias("centroid")), "fitted-centres")
     comps = Components.fit(centres, "centroid", min(6, width))
-    comps.save(spark, f"{folder}/fitted_centroid_pca")
+    commit(spark, f"{folder}/fitted_centroid_pca", lambda f: comps.save(spark, f"{f}/model"))
     coords = comps.transform(centres, "micro_cluster", "centroid")
     return coords.join(mapping, "micro_cluster")

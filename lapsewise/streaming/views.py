@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.stored import written
 from lapsewise.models import clustering
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
 from lapsewise.operators import features, labels, orders, profile
@@ -84,6 +85,6 @@ def churn_features(spark: SparkSession, state_dir: str, churn_labels_df: DataFra
 
 
 def nearest_centres(spark: SparkSession, state_dir: str, centroids: DataFrame) -> DataFrame:
-    vectors = profile_vector(client_profile(spark, state_dir)).cache()
+    vectors = written(profile_vector(client_profile(spark, state_dir)), "profile-vectors")
     scaled = MinMaxScaler.fit(vectors).transform(vectors)
     return clustering.nearest_centre(scaled, centroids)
