@@ -46,6 +46,14 @@ def channel_vocabulary(lines: DataFrame) -> DataFrame:
     )
 
 
+def extended_vocabulary(vocabulary: DataFrame, lines: DataFrame) -> DataFrame:
+    """``vocabulary`` with the further channels of ``lines`` behind it; known codes stay as they are."""
+    fresh = channel_vocabulary(lines.join(vocabulary.select("order_channel"), "order_channel", "left_anti"))
+    known = vocabulary.agg(F.count("*")).scalar()
+    code = (F.col("channel_code") + known).cast("int").alias("channel_code")
+    return vocabulary.select("order_channel", "channel_code").union(fresh.select("order_channel", code))
+
+
 def complete_condition():
     cond = F.lit(True)
     for name in ORDER_LINE_NAMES:

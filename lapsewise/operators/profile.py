@@ -164,3 +164,27 @@ def approx_distinct_products(clean: DataFrame, relative_sd: float = 0.02) -> Dat
     return clean.groupBy("client_id").agg(
         F.approx_count_distinct("product_id", rsd=relative_sd).cast("bigint").alias("approx_products")
     )
+
+
+def client_habits(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest order, revenue, and of each of ``columns`` the value found on most order dates, per client.
+
+    Ties go to the lowest number, or the first text by code point. All columns are counted in
+    one aggregation, over dates that are made distinct before they are shuffled.
+    """
+    numbers = {c for c in columns if clean.schema[c].dataType.typeName() != "string"}
+    values = [
+        F.struct(F.lit(i).alias("kind"), (F.col(c) if c in numbers else F.lit(None)).cast("bigint").alias("number"),
+                 (F.lit(None) if c in numbers else F.col(c)).cast("string").alias("text"))
+        for i, c in enumerate(columns)
+    ]
+    days = clean.select("client_id", "date_order", F.inline(F.array(*values))).distinct()
+    counts = days.groupBy("client_id", "kind", "number", "text").agg(F.count("*").alias("days"))
+    first = lambda i: F.min(F.when(F.col("kind") == i, F.struct(-F.col("days"), "number", "text")))
+    usual = counts.groupBy("client_id").agg(
+        *(first(i)["number" if c in numbers else "text"].alias(c) for i, c in enumerate(columns))
+    )
+    totals = clean.groupBy("client_id").agg(
+        F.max("date_order").alias("last_order"), F.sum("sales_net").cast("decimal(28,4)").alias("total_revenue")
+    )
+    return totals.join(usual, "client_id")

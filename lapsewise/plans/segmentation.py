@@ -8,10 +8,13 @@ replaced.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions.columns import as_date
 from lapsewise.functions.stored import commit, current, latest, published, written
 from lapsewise.models import clustering, hierarchy
 from lapsewise.models.pca import Components
@@ -45,7 +48,8 @@ def saved_vocabulary(spark: SparkSession, lines: DataFrame, model_dir: str, fit_
 
 
 def profile_from_lines(lines: DataFrame, vocab: DataFrame) -> DataFrame:
-    return profile.client_profile(cleaning.clean_sales_lines(lines, vocab), vocab)
+    """Client profiles with the channel flags of ``vocab``; channels it lacks have no flag."""
+    return profile.client_profile(cleaning.clean_sales_lines(lines, cleaning.extended_vocabulary(vocab, lines)), vocab)
 
 
 def fitted_scaler(spark: SparkSession, vectors: DataFrame, path: str, fit_missing: bool = True) -> MinMaxScaler:
@@ -92,8 +96,7 @@ def minmax_scaled_profile(spark: SparkSession, tables_dir: str, model_dir: str |
     return scaler.transform(vectors)
 
 
-def _stage_one(spark: SparkSession, tables_dir: str, model_dir: str, k: int, seed: int, fit_missing: bool = True):
-    lines = order_lines(spark, tables_dir)
+def _stage_one(spark: SparkSession, lines: DataFrame, model_dir: str, k: int, seed: int, fit_missing: bool = True):
     vocab = saved_vocabulary(spark, lines, model_dir, fit_missing)
     vectors = written(profile_vector(profile_from_lines(lines, vocab)), "profile-vectors")
     scaler = fitted_scaler(spark, vectors, f"{model_dir}/scaler", fit_missing)
@@ -106,7 +109,7 @@ def micro_clusters(
     spark: SparkSession, tables_dir: str, k: int = 500, seed: int = 0, model_dir: str | None = None
 ) -> DataFrame:
     """First stage: every client's micro-cluster and that cluster's centre."""
-    scaled, model, width = _stage_one(spark, tables_dir, _model_dir(spark, tables_dir, model_dir), k, seed)
+    scaled, model, width = _stage_one(spark, order_lines(spark, tables_dir), _model_dir(spark, tables_dir, model_dir), k, seed)
     return clustering.micro_clusters(scaled, model, width)
 
 
@@ -156,13 +159,43 @@ def segment_clients(
     ``fit_missing=False`` every model must already be saved.
     """
     folder = _model_dir(spark, tables_dir, model_dir)
-    scaled, model, width = _stage_one(spark, tables_dir, folder, micro_k, seed, fit_missing)
+    assignment = place_clients(spark, order_lines(spark, tables_dir), folder, micro_k, segments, seed, fit_missing)
+    return published(assignment, f"{folder}/assignment")
+
+
+def place_clients(
+    spark: SparkSession, lines: DataFrame, folder: str, micro_k: int, segments: int, seed: int, fit_missing: bool
+) -> DataFrame:
+    """(client_id, micro_cluster, segment) of the clients of ``lines``, under the models saved in ``folder``."""
+    scaled, model, width = _stage_one(spark, lines, folder, micro_k, seed, fit_missing)
     mapping = _segment_map(spark, folder, model, width, segments, seed, fit_missing)
     micro = clustering.assign_with_model(scaled, model, "scaled", "micro_cluster")
-    assignment = micro.join(mapping, "micro_cluster").select(
-        "client_id", F.col("micro_cluster").cast("int"), "segment"
-    )
-    return published(assignment, f"{folder}/assignment")
+    return micro.join(mapping, "micro_cluster").select("client_id", F.col("micro_cluster").cast("int"), "segment")
+
+
+def segmentation_update_run(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date | str = "2019-06-30",
+    micro_k: int = 500,
+    segments: int = 3,
+    seed: int = 0,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Where every client stood when the segmentation was fitted on ``first_day``, and where it stands now.
+
+    Only lines ordered by that day fit the models, which are saved and reused. All lines are
+    then placed under them without a further fit, so segment numbers keep their meaning.
+    """
+    folder = f"{_model_dir(spark, tables_dir, model_dir)}/as_of={first_day}"
+    lines = order_lines(spark, tables_dir)
+    known = lines.where(F.col("date_order") <= as_date(first_day))
+    before = place_clients(spark, known, folder, micro_k, segments, seed, True)
+    after = place_clients(spark, lines, folder, micro_k, segments, seed, False)
+    before = before.select("client_id", F.col("micro_cluster").alias("old_micro_cluster"), F.col("segment").alias("old_segment"))
+    moved = after.join(before, "client_id", "left")
+    columns = ["client_id", "old_micro_cluster", "old_segment", "micro_cluster", "segment"]
+    return published(moved.select(*columns), f"{folder}/assignment")
 
 
 def assign_to_given_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +274,7 @@ def segment_pca_view(
 ) -> DataFrame:
     """Fitted micro-cluster centres on their six components, with their segment."""
     folder = _model_dir(spark, tables_dir, model_dir)
-    scaled, model, width = _stage_one(spark, tables_dir, folder, 500, seed)
+    scaled, model, width = _stage_one(spark, order_lines(spark, tables_dir), folder, 500, seed)
     mapping = _segment_map(spark, folder, model, width, 3, seed, True)
     micro = clustering.micro_clusters(scaled, model, width)
     centres = written(micro.groupBy("micro_cluster").agg(F.first("centroid").alias("centroid")), "fitted-centres")
