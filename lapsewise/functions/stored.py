@@ -42,22 +42,46 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if n.startswith("version-"))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing an earlier one."""
+    fs, location = file_system(spark, path)
+    stream = fs.create(location, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A short text file, or None if there is none."""
+    fs, location = file_system(spark, path)
+    if not fs.exists(location):
+        return None
+    stream = fs.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the version in ``folder`` was written to its end."""
+    fs, mark = file_system(spark, f"{folder}/{_MARK}")
+    return bool(fs.exists(mark))
+
+
 def commit(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill the folder of a new version of ``path``, and make it the current one."""
     earlier = _versions(spark, path)
     number = int(earlier[-1].split("-")[1]) + 1 if earlier else 0
     folder = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
     write(folder)
-    fs, mark = file_system(spark, f"{folder}/{_MARK}")
-    fs.create(mark, False).close()
+    write_text(spark, f"{folder}/{_MARK}", "")
     return folder
 
 
 def current(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version of ``path``."""
     for name in reversed(_versions(spark, path)):
-        fs, mark = file_system(spark, f"{path}/{name}/{_MARK}")
-        if fs.exists(mark):
+        if is_complete(spark, f"{path}/{name}"):
             return f"{path}/{name}"
     return None
 

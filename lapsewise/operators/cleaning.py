@@ -46,14 +46,6 @@ def channel_vocabulary(lines: DataFrame) -> DataFrame:
     )
 
 
-def extended_vocabulary(vocabulary: DataFrame, lines: DataFrame) -> DataFrame:
-    """``vocabulary`` with the further channels of ``lines`` behind it; known codes stay as they are."""
-    fresh = channel_vocabulary(lines.join(vocabulary.select("order_channel"), "order_channel", "left_anti"))
-    known = vocabulary.agg(F.count("*")).scalar()
-    code = (F.col("channel_code") + known).cast("int").alias("channel_code")
-    return vocabulary.select("order_channel", "channel_code").union(fresh.select("order_channel", code))
-
-
 def complete_condition():
     cond = F.lit(True)
     for name in ORDER_LINE_NAMES:
@@ -61,6 +53,13 @@ def complete_condition():
     return cond
 
 
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """Complete lines with their invoice delay in days, for jobs that need no channel code."""
+    delay = days_between(F.col("date_invoice"), F.col("date_order")).alias("delay")
+    kept = [c for c in CLEAN_COLUMNS if c not in ("channel_code", "delay")]
+    return lines.where(complete_condition()).select(*kept, delay)
+
+
 def clean_sales_lines(lines: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Complete lines with their channel code and invoice delay in days.
 
@@ -68,20 +67,7 @@ def clean_sales_lines(lines: DataFrame, vocabulary: DataFrame | None = None) ->
     ``lines`` itself; pass a saved one to code channels as a fitted model did.
     """
     vocab = vocabulary if vocabulary is not None else channel_vocabulary(lines)
-    codes = vocab.select("order_channel", "channel_code")
-    complete = lines.where(complete_condition())
-    return complete.join(codes, "order_channel", "inner").select(
-        "line_id",
-        "date_order",
-        "product_id",
-        "client_id",
-        "sales_net",
-        "quantity",
-        "order_channel",
-        "channel_code",
-        "branch_id",
-        days_between(F.col("date_invoice"), F.col("date_order")).alias("delay"),
-    )
+    return complete_lines(lines).join(vocab.select("order_channel", "channel_code"), "order_channel").select(*CLEAN_COLUMNS)
 
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:

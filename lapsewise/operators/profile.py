@@ -41,17 +41,15 @@ def channel_usage(clean: DataFrame) -> DataFrame:
     )
 
 
-def favourite_channel(usage: DataFrame) -> DataFrame:
-    """Channels used, and the channel with most order dates, ties to the lowest code."""
-    best = F.max(F.struct(F.col("n_order_dates"), (-F.col("channel_code")).alias("neg_code")))
-    return usage.groupBy("client_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("nb_channel_used"),
-        best.alias("best"),
-    ).select(
+def favourite_channel(days: DataFrame) -> DataFrame:
+    """Channels used, and the channel with most order dates, ties to the first by code point, which has the lowest code."""
+    usage = days.groupBy("client_id", "order_channel").agg(F.count(F.lit(1)).alias("n_order_dates"))
+    best = F.min(F.struct(-F.col("n_order_dates"), "order_channel"))
+    return usage.groupBy("client_id").agg(F.count(F.lit(1)).cast("bigint").alias("nb_channel_used"), best.alias("best")).select(
         "client_id",
         "nb_channel_used",
-        F.col("best.n_order_dates").cast("bigint").alias("time_fav_channel_used"),
-        (-F.col("best.neg_code")).cast("int").alias("fav_channel_code"),
+        (-F.col("best.col1")).cast("bigint").alias("time_fav_channel_used"),
+        F.col("best.order_channel").alias("fav_channel"),
     )
 
 
@@ -100,21 +98,15 @@ def usage_from_channel_days(days: DataFrame) -> DataFrame:
 
 def client_profile(clean: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Variety, recency, revenue, basket size, order rate and favourite channel per client."""
-    return profile_from_parts(
-        channel_days(clean), clean.select("client_id", "product_id").distinct(), vocabulary
-    )
+    facts = client_facts(channel_day_partials(clean), clean.select("client_id", "product_id").distinct())
+    return profile_from_facts(facts, vocabulary)
 
 
-def profile_from_parts(days: DataFrame, client_products: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The profile from channel-day sums and distinct (client, product) pairs.
+def client_facts(days: DataFrame, client_products: DataFrame) -> DataFrame:
+    """What the profile says about a client by itself, whatever the others do.
 
-    Recency is measured to the latest order date of all clients, and the
-    indicator array follows the channel vocabulary; both are scalar
-    subqueries, so no cross join attaches them to the clients.
+    Built from channel-day sums and distinct (client, product) pairs.
     """
-    usage = days.groupBy("client_id", "channel_code").agg(
-        F.count(F.lit(1)).alias("n_order_dates")
-    )
     orders = days.groupBy("client_id", "date_order").agg(
         F.sum("sales_net").alias("sales_net"), F.sum("quantity").alias("quantity")
     )
@@ -125,28 +117,44 @@ def profile_from_parts(days: DataFrame, client_products: DataFrame, vocabulary:
         F.sum("sales_net").cast("decimal(28,4)").alias("total_revenue"),
         F.sum("quantity").alias("total_quantity"),
     )
-    products = (
-        client_products.select("client_id", "product_id")
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("nb_of_unique_product"))
-    )
-    latest = per_client.agg(F.max("last_order")).scalar()
-    n_channels = vocabulary.agg(F.count(F.lit(1))).scalar()
+    products = client_products.groupBy("client_id").agg(F.count(F.lit(1)).cast("bigint").alias("nb_of_unique_product"))
     span = days_between(F.col("last_order"), F.col("first_order"))
-    joined = per_client.join(products, "client_id").join(favourite_channel(usage), "client_id")
-    staged = joined.withColumn("_n_channels", n_channels).withColumn(
-        "_flag_codes", channel_flag_codes(F.col("_n_channels"))
-    )
-    return staged.select(
+    return per_client.join(products, "client_id").join(favourite_channel(days), "client_id").select(
         "client_id",
         "nb_of_unique_product",
-        days_between(latest, F.col("last_order")).alias("time_since_last_order"),
+        "last_order",
         "total_revenue",
         ratio(F.col("total_revenue"), F.col("n_orders")).alias("revenue_per_command"),
         ratio(F.col("total_quantity"), F.col("n_orders")).alias("quantity_per_command"),
         F.coalesce(ratio(F.col("n_orders"), span), F.lit(0.0)).alias("order_frequency"),
         "nb_channel_used",
         "time_fav_channel_used",
+        "fav_channel",
+    )
+
+
+def profile_from_facts(facts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add what depends on all clients: recency and channel codes.
+
+    Recency is measured to the latest order date of all clients, and the
+    indicator array follows the channel vocabulary; both are scalar
+    subqueries, so no cross join attaches them to the clients. A favourite
+    channel that the vocabulary lacks has no code and no indicator.
+    """
+    latest = facts.agg(F.max("last_order")).scalar()
+    n_channels = vocabulary.agg(F.count(F.lit(1))).scalar()
+    codes = vocabulary.select(F.col("order_channel").alias("fav_channel"), F.col("channel_code").alias("fav_channel_code"))
+    staged = facts.join(codes, "fav_channel", "left").withColumn("_n_channels", n_channels)
+    return staged.withColumn("_flag_codes", channel_flag_codes(F.col("_n_channels"))).select(
+        "client_id",
+        "nb_of_unique_product",
+        days_between(latest, F.col("last_order")).alias("time_since_last_order"),
+        "total_revenue",
+        "revenue_per_command",
+        "quantity_per_command",
+        "order_frequency",
+        "nb_channel_used",
+        "time_fav_channel_used",
         "fav_channel_code",
         F.transform(
             F.col("_flag_codes"),

@@ -1,64 +1,39 @@
-"""Keeping stored tables current as batches of sales lines arrive.
+"""A stored client profile that stays current as batches of sales lines arrive.
 
-``refresh_client_profile`` merges a batch into the same state tables the
-streaming ingest keeps, then updates the stored profile in place: when the
-latest order date and the channel vocabulary are unchanged only the
-batch's clients are recomputed, otherwise (every client's recency or
-indicator array moved) all of them are.  Every table merges a batch id
-once, so re-merging a batch changes nothing and a stopped run can simply
-be repeated.
+A batch is merged into the same state tables that the streaming ingest keeps. Then only the
+parts of the stored profile that hold the batch's clients are worked out again and replaced.
+What depends on all clients, recency and channel codes, is not stored but added when the
+profile is read, so a later order date does not rewrite every client.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapsewise.sources.store import VersionedTable
-from lapsewise.sources.tables import bind_order_lines
+from lapsewise.operators.profile import profile_from_facts
+from lapsewise.sources.store import PartedTable
 from lapsewise.streaming import views
-from lapsewise.streaming.ingest import apply_batch
+from lapsewise.streaming.ingest import apply_batch, state_table
 
 
-def _context(spark: SparkSession, state_dir: str) -> tuple:
-    latest = views.state(spark, state_dir, "order_partials").agg(F.max("date_order")).first()[0]
-    # One row per channel.
-    channels = tuple(sorted(r[0] for r in views.state(spark, state_dir, "channel_counts").select("order_channel").collect()))
-    return latest, channels
+def _facts(spark: SparkSession, state_dir: str) -> PartedTable:
+    return state_table(spark, state_dir, "profile")
 
 
 def refresh_client_profile(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge ``batch`` and return the stored client profile after it."""
-    state_dir = state_dir.rstrip("/")
-    lines = bind_order_lines(batch)
-    apply_batch(spark, state_dir, lines, batch_id)
-    table = VersionedTable(spark, f"{state_dir}/profile")
-    context_table = VersionedTable(spark, f"{state_dir}/profile_context")
-    previous = context_table.read()
-    context = _context(spark, state_dir)
-    unchanged = previous is not None and (
-        previous.first()["latest"],
-        tuple(previous.first()["channels"]),
-    ) == context
+    """Merge ``batch`` and return the stored client profile after it.
 
-    def update(current: DataFrame | None) -> DataFrame:
-        fresh = views.client_profile(spark, state_dir)
-        if current is None or not unchanged:
-            return fresh
-        touched = lines.where(F.col("client_id").isNotNull()).select("client_id").distinct()
-        kept = current.join(touched, "client_id", "left_anti")
-        return kept.unionByName(fresh.join(touched, "client_id", "left_semi"))
-
-    table.merge(batch_id, update)
-    context_table.merge(
-        batch_id,
-        lambda _: spark.createDataFrame([(context[0], list(context[1]))], "latest date, channels array<string>"),
-    )
-    return table.read()
+    A batch that was merged before changes nothing; a stopped run is finished by repeating its batch.
+    """
+    touched = apply_batch(spark, state_dir, batch, batch_id)
+    fresh = views.client_facts(spark, state_dir, touched)
+    _facts(spark, state_dir).merge(batch_id, fresh, lambda _, rows: rows, touched)
+    return stored_profile(spark, state_dir)
 
 
 def stored_profile(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = VersionedTable(spark, f"{state_dir.rstrip('/')}/profile").read()
-    if current is None:
+    """The client profile over all batches merged so far."""
+    facts = _facts(spark, state_dir).read()
+    if facts is None:
         raise FileNotFoundError(f"no batch has been merged into {state_dir}")
-    return current
+    return profile_from_facts(facts, views.vocabulary(spark, state_dir))

@@ -18,7 +18,8 @@ from lapsewise.session import dataset_folder
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_sales_lines(order_lines(spark, tables_dir))
+    """Complete lines without channel codes, which most jobs don't need."""
+    return cleaning.complete_lines(order_lines(spark, tables_dir))
 
 
 def _published(spark: SparkSession, tables_dir: str, name: str, result: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def _published(spark: SparkSession, tables_dir: str, name: str, result: DataFram
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete lines with channel code and invoice delay; the others are set aside."""
     incomplete_lines(spark, tables_dir)
-    return clean_lines(spark, tables_dir)
+    return cleaning.clean_sales_lines(order_lines(spark, tables_dir))
 
 
 def incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,14 +53,13 @@ def sales_lines_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchasing profile per client."""
     lines = order_lines(spark, tables_dir)
-    vocab = cleaning.channel_vocabulary(lines)
-    clients = profile.client_profile(cleaning.clean_sales_lines(lines, vocab), vocab)
+    clients = profile.client_profile(cleaning.complete_lines(lines), cleaning.channel_vocabulary(lines))
     return _published(spark, tables_dir, "client_profile", clients)
 
 
 def channel_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates and lines per client and channel."""
-    return profile.channel_usage(clean_lines(spark, tables_dir))
+    return profile.channel_usage(cleaning.clean_sales_lines(order_lines(spark, tables_dir)))
 
 
 def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def saved_vocabulary(spark: SparkSession, lines: DataFrame, model_dir: str, fit_
 
 def profile_from_lines(lines: DataFrame, vocab: DataFrame) -> DataFrame:
     """Client profiles with the channel flags of ``vocab``; channels it lacks have no flag."""
-    return profile.client_profile(cleaning.clean_sales_lines(lines, cleaning.extended_vocabulary(vocab, lines)), vocab)
+    return profile.client_profile(cleaning.complete_lines(lines), vocab)
 
 
 def fitted_scaler(spark: SparkSession, vectors: DataFrame, path: str, fit_missing: bool = True) -> MinMaxScaler:

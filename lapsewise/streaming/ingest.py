@@ -5,13 +5,13 @@ One streaming query reads the lines and, per micro-batch (``foreachBatch``):
 * writes the batch's complete lines to the clean sink and its incomplete
   ones to the quarantine sink, each under ``batch=<id>`` (a replayed batch
   overwrites its own folder, so no copy is ever added);
-* merges the batch's partial aggregates into four versioned state tables:
+* merges the batch's partial aggregates into four stored state tables:
   channel line counts, channel-day sums, (client, product) pairs and
   per-order partials.
 
 Late lines simply merge into the state of their old order or day; no
 order is closed by time, so no watermark drops anything.  The query's
-checkpoint records which batches ran, and each state table's ledger skips a
+checkpoint records which batches ran, and each state table skips a
 batch it already merged, so a stop at any point followed by a restart
 neither loses nor doubles input.  All client-level views (profile, rhythm,
 labels, features, ...) are computed from the state tables with the same
@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.functions.columns import days_between
-from lapsewise.operators.cleaning import complete_condition, incomplete_lines
+from lapsewise.operators.cleaning import complete_lines, incomplete_lines
 from lapsewise.operators.orders import merge_order_partials, order_partials
 from lapsewise.operators.profile import channel_day_partials, merge_channel_day_partials
 from lapsewise.schema import ORDER_LINE_COLUMNS
-from lapsewise.sources.store import VersionedTable, reaggregate
+from lapsewise.sources.store import PARTS, PartedTable, reaggregate
 from lapsewise.sources.tables import bind_order_lines
 
 LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_LINE_COLUMNS)
@@ -47,21 +46,6 @@ def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
     return bind_order_lines(raw)
 
 
-def clean_without_codes(lines: DataFrame) -> DataFrame:
-    """Complete lines with their delay; channel codes wait for the final vocabulary."""
-    return lines.where(complete_condition()).select(
-        "line_id",
-        "date_order",
-        "product_id",
-        "client_id",
-        "sales_net",
-        "quantity",
-        "order_channel",
-        "branch_id",
-        days_between(F.col("date_invoice"), F.col("date_order")).alias("delay"),
-    )
-
-
 def _merge_counts(partials: DataFrame) -> DataFrame:
     return partials.groupBy("order_channel").agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
 
@@ -70,12 +54,24 @@ def _merge_pairs(partials: DataFrame) -> DataFrame:
     return partials.groupBy("client_id", "product_id").agg(F.sum("n_lines").cast("bigint").alias("n_lines"))
 
 
-def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id) -> None:
-    """Merge one batch of raw lines into the sinks and state tables below ``state_dir``."""
+def state_table(spark: SparkSession, state_dir: str, name: str) -> PartedTable:
+    key, parts = ("order_channel", 1) if name == "channel_counts" else ("client_id", PARTS)
+    return PartedTable(spark, f"{state_dir.rstrip('/')}/{name}", key, parts)
+
+
+def merge(spark: SparkSession, state_dir: str, name: str, batch_id, partials: DataFrame, combine, touched: list[int]) -> None:
+    state_table(spark, state_dir, name).merge(str(batch_id), partials, reaggregate(combine), touched)
+
+
+def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id) -> list[int]:
+    """Merge one batch of raw lines into the sinks and state tables below ``state_dir``.
+
+    Returns the parts of the client tables that the batch touches.
+    """
     state_dir = state_dir.rstrip("/")
     lines = bind_order_lines(batch).persist()
     try:
-        clean = clean_without_codes(lines)
+        clean = complete_lines(lines)
         clean.write.mode("overwrite").parquet(f"{state_dir}/clean/batch={batch_id}")
         incomplete_lines(lines).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
         counts = (
@@ -84,14 +80,17 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id)
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
         )
         pairs = clean.groupBy("client_id", "product_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-        updates = {
-            "channel_counts": reaggregate(_merge_counts, counts),
-            "channel_days": reaggregate(merge_channel_day_partials, channel_day_partials(clean)),
-            "client_products": reaggregate(_merge_pairs, pairs),
-            "order_partials": reaggregate(merge_order_partials, order_partials(clean)),
+        merge(spark, state_dir, "channel_counts", batch_id, counts, _merge_counts, [0])
+        by_client = {
+            "channel_days": (merge_channel_day_partials, channel_day_partials(clean)),
+            "client_products": (_merge_pairs, pairs),
+            "order_partials": (merge_order_partials, order_partials(clean)),
         }
-        for name, update in updates.items():
-            VersionedTable(spark, f"{state_dir}/{name}").merge(str(batch_id), update)
+        # All three are split by client in the same way.
+        touched = state_table(spark, state_dir, "channel_days").touched(clean)
+        for name, (combine, partials) in by_client.items():
+            merge(spark, state_dir, name, batch_id, partials, combine, touched)
+        return touched
     finally:
         lines.unpersist()
 
@@ -107,7 +106,7 @@ def start_ingest(
     """Start the ingest query; with ``available_now`` it stops after the files present now."""
     writer = (
         line_stream(spark, source, files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(spark, state_dir, df, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_batch(spark, state_dir, df, batch_id) and None)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -17,15 +17,16 @@ from lapsewise.models import clustering
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
 from lapsewise.operators import features, labels, orders, profile
 from lapsewise.schema import DEFAULT_AS_OF
-from lapsewise.sources.store import VersionedTable
+from lapsewise.streaming.ingest import state_table
 
 
 class StateNotReadyError(RuntimeError):
     """A state table has no committed version yet."""
 
 
-def state(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    current = VersionedTable(spark, f"{state_dir.rstrip('/')}/{name}").read()
+def state(spark: SparkSession, state_dir: str, name: str, parts: list[int] | None = None) -> DataFrame:
+    """A state table, or some of its parts."""
+    current = state_table(spark, state_dir, name).read(parts)
     if current is None:
         raise StateNotReadyError(f"state table {name} has no committed batch yet")
     return current
@@ -60,9 +61,13 @@ def channel_usage(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def client_profile(spark: SparkSession, state_dir: str) -> DataFrame:
-    vocab = vocabulary(spark, state_dir)
-    days = profile.coded_channel_days(state(spark, state_dir, "channel_days"), vocab)
-    return profile.profile_from_parts(days, state(spark, state_dir, "client_products"), vocab)
+    return profile.profile_from_facts(client_facts(spark, state_dir), vocabulary(spark, state_dir))
+
+
+def client_facts(spark: SparkSession, state_dir: str, parts: list[int] | None = None) -> DataFrame:
+    """Profile facts of all clients, or of those in some parts of the state."""
+    days, products = (state(spark, state_dir, name, parts) for name in ("channel_days", "client_products"))
+    return profile.client_facts(days, products)
 
 
 def rhythm(spark: SparkSession, state_dir: str) -> DataFrame:

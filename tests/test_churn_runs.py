@@ -98,11 +98,13 @@ def test_update_places_clients_without_a_new_fit(spark, smallest, tmp_path, monk
     assert len(rows) == starts.count()
 
 
-def test_new_channels_keep_the_known_codes(spark):
-    lines = spark.createDataFrame([("b",), ("a",), ("c",), (None,)], "order_channel string")
-    saved = cleaning.channel_vocabulary(lines.where("order_channel = 'b'"))
-    codes = {r.order_channel: r.channel_code for r in cleaning.extended_vocabulary(saved, lines).collect()}
-    assert codes == {"b": 0, "a": 1, "c": 2}
+def test_channels_unknown_to_the_vocabulary_keep_their_clients(spark, smallest):
+    lines = order_lines(spark, smallest)
+    saved = cleaning.channel_vocabulary(lines.where("order_channel IN ('online', 'store')"))
+    rows = segmentation.profile_from_lines(lines, saved).collect()
+    assert len(rows) == cleaning.complete_lines(lines).select("client_id").distinct().count()
+    unknown = [r for r in rows if r.fav_channel_code is None]
+    assert unknown and all(r.fav_channel_flags == [0] for r in unknown)
 
 
 def test_forecast_features_ignore_later_lines(spark, smallest):

@@ -1,11 +1,19 @@
-"""Merging exported batches into the keyed line store is exact and idempotent."""
+"""Merging batches into stored tables is exact, idempotent and local to what a batch touches."""
 
 from __future__ import annotations
 
+import json
 import uuid
 
+import pytest
+
+from lapsewise.functions import stored
+from lapsewise.operators import cleaning, profile
+from lapsewise.plans.incremental import refresh_client_profile
 from lapsewise.sources.line_store import merge_line_batch, stored_lines
+from lapsewise.sources.store import PartedTable, upsert
 from lapsewise.sources.tables import read_order_lines
+from tests.compare import assert_same_rows
 
 
 def test_batches_merge_once_and_match_distinct_lines(spark, odd, tmp_path):
@@ -21,3 +29,40 @@ def test_batches_merge_once_and_match_distinct_lines(spark, odd, tmp_path):
     assert got.count() == got.select("line_id").distinct().count()
     want = sorted(tuple(r) for r in lines.distinct().collect())
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def files_of(spark, table: PartedTable) -> dict:
+    return json.loads(stored.read_text(spark, f"{stored.current(spark, table.path + '/versions')}/list.json"))["files"]
+
+
+def test_small_batch_rewrites_only_its_parts(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path / "t"), "id", parts=8)
+    rows = lambda low, high, v: spark.range(low, high).selectExpr("id", f"{v} AS v")
+    assert table.merge("a", rows(0, 100, 1), upsert(["id"]))
+    before = files_of(spark, table)
+    assert table.merge("b", rows(7, 8, 2), upsert(["id"]))
+    after = files_of(spark, table)
+    assert [p for p in after if after[p] != before[p]] == [str(table.touched(rows(7, 8, 2))[0])]
+    assert not table.merge("b", rows(0, 100, 3), upsert(["id"]))
+    assert {r.id: r.v for r in table.read().collect()} == {i: 2 if i == 7 else 1 for i in range(100)}
+
+
+def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    table = PartedTable(spark, str(tmp_path / "t"), "id", parts=2)
+    table.merge("a", spark.range(5), lambda old, new: new)
+    monkeypatch.setattr(stored, "_MARK", "never")
+    table.merge("b", spark.range(9), lambda old, new: new)
+    monkeypatch.undo()
+    assert table.read().count() == 5 and not table.has_merged("b")
+    assert table.merge("b", spark.range(9), lambda old, new: new) and table.read().count() == 9
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_refreshed_profile_equals_the_batch_profile(spark, odd, tmp_path, order):
+    lines = read_order_lines(spark, f"{odd}/order_lines.parquet").where("client_id % 40 = 0 OR client_id IS NULL")
+    batches = {i: lines.where(f"line_id % 3 = {i}") for i in order}
+    for i, batch in batches.items():
+        found = refresh_client_profile(spark, str(tmp_path), batch, f"b{i}")
+    found = refresh_client_profile(spark, str(tmp_path), batches[0], "b0")
+    want = profile.client_profile(cleaning.complete_lines(lines), cleaning.channel_vocabulary(lines))
+    assert_same_rows(found.collect(), want.collect())
