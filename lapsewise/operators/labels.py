@@ -108,9 +108,9 @@ def label_transactions(clean: DataFrame, labels: DataFrame) -> DataFrame:
 
 def segment_thresholds(factors_by_segment: DataFrame) -> DataFrame:
     """Exact median churn factor per segment, from (client_id, segment, churn_factor)."""
-    return exact_median(
-        factors_by_segment, "segment", "churn_factor", "client_id", "median_churn_factor"
-    ).select("segment", F.col("n").cast("bigint").alias("n_clients"), "median_churn_factor")
+    return exact_median(factors_by_segment, "segment", "churn_factor", "median_churn_factor").select(
+        "segment", F.col("n").cast("bigint").alias("n_clients"), "median_churn_factor"
+    )
 
 
 def approx_segment_thresholds(factors_by_segment: DataFrame) -> DataFrame:

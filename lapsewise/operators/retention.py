@@ -77,7 +77,7 @@ def churn_label_drift(clean: DataFrame, segments: DataFrame, thresholds: DataFra
     factors = written(eligible.join(segments.select("client_id", "segment"), "client_id").withColumn(
         "month_segment", F.concat_ws(" ", "as_of", "segment")
     ), "month-end-factors")
-    medians = exact_median(factors, "month_segment", "churn_factor", "client_id", "median_threshold")
+    medians = exact_median(factors, "month_segment", "churn_factor", "median_threshold")
     joined = factors.join(F.broadcast(medians.drop("n")), "month_segment").join(thresholds, "segment", "left").withColumn(
         "fixed_threshold", require_threshold(F.col("threshold"), F.col("segment"))
     )

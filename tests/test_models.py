@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 
 from lapsewise.functions.quantiles import exact_median
 from lapsewise.functions.ranking import with_positions
@@ -57,24 +58,21 @@ def _greedy_ward(points: np.ndarray):
     return merges
 
 
-def test_ward_tree_matches_greedy_ward(spark, tmp_path):
+@pytest.mark.parametrize("ties", [False, True])
+def test_ward_tree_matches_greedy_ward(spark, ties):
     rng = np.random.default_rng(3)
-    points = rng.random((14, 3))
+    # Points on a small grid have many pairs at equal cost.
+    points = rng.integers(0, 3, (24, 2)) * 1.0 if ties else rng.random((14, 3))
     leaves = spark.createDataFrame(
         [(i, [float(v) for v in p]) for i, p in enumerate(points)], "micro_cluster int, centroid array<double>"
     )
-    tree = ward_tree(leaves, work_dir=str(tmp_path)).collect()
-    assert len(tree) == len(points) - 1
-    got = sorted((tuple(sorted(r["members"])), r["height_actual"]) for r in tree)
-    want = sorted((tuple(sorted(m)), h) for m, h in _greedy_ward(points))
-    assert [g[0] for g in got] == [w[0] for w in want]
-    for (_, hg), (_, hw) in zip(got, want):
-        assert abs(hg - hw) < 1e-9
-    # Merge nodes are numbered in cost order after the leaves.
-    by_node = sorted(tree, key=lambda r: r["node"])
-    assert [r["node"] for r in by_node] == list(range(len(points), 2 * len(points) - 1))
-    costs = [r["ward_cost"] for r in by_node]
-    assert costs == sorted(costs)
+    tree = sorted(ward_tree(leaves.repartition(3)).collect())
+    assert [r["node"] for r in tree] == list(range(len(points), 2 * len(points) - 1))
+    want = _greedy_ward(points)
+    assert [sorted(r["members"]) for r in tree] == [sorted(m) for m, _ in want]
+    assert np.allclose([r["height_actual"] for r in tree], [h for _, h in want])
+    costs = [r["ward_cost"] for r in tree]
+    assert np.all(np.diff(costs) > -1e-12)
 
 
 def test_roc_auc_matches_pair_count_with_ties(spark):
@@ -106,7 +104,7 @@ def test_positions_and_median_match_python(spark):
         got = sorted((r["pos"], r["k"]) for r in ranked if r["g"] == g)
         assert [k for _, k in got] == [k for _, k in ordered]
         assert [p for p, _ in got] == list(range(1, len(ordered) + 1))
-    medians = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, "g", "v", "k", "median").collect()}
+    medians = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, "g", "v", "median").collect()}
     for g in range(4):
         values = [v for gg, _, v in rows if gg == g]
         assert medians[g] == (len(values), float(np.median(values)))
@@ -125,5 +123,5 @@ def test_positions_stay_exact_beyond_the_range_sample(spark):
         assert counts[row.g] == row[2:][found.columns.index("count(1)") - 1] == row[2:][found.columns.index("max(pos)") - 1]
         assert not row[2:][found.columns.index("max(falls)") - 1]
     values = rows.toPandas()
-    medians = {r["g"]: r["median"] for r in exact_median(rows, "g", "v", "k", "median").collect()}
+    medians = {r["g"]: r["median"] for r in exact_median(rows, "g", "v", "median").collect()}
     assert medians == values.groupby("g")["v"].median().to_dict()
