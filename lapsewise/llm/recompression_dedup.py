@@ -15,8 +15,9 @@ share a key may share a window. Whether they do is verified on the words themsel
 words are numbered, then pairs of numbers, pairs of pairs, and so on up to the window.
 
 Words are separated by ASCII white space and compared unchanged. Null and empty texts
-have no words; texts shorter than a window lose nothing. Ids are integers and unique;
-rows without an id, or that repeat one, aren't earlier than each other.
+have no words; texts shorter than a window lose nothing. Ids are integers. Of
+rows that share one, the one whose text comes first in order counts as the earlier; rows
+without an id stay whole and are earlier than none.
 """
 
 from __future__ import annotations

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.ranking import with_positions
+from lapsewise.functions.stored import written
 from lapsewise.llm.columns import text_or_empty, with_fields
 
 BUCKET_BYTES, BATCH_BYTES, PARCEL_BYTES = 10 << 20, 3 << 20, 12 << 20
@@ -202,7 +204,18 @@ def cut_repeats(
     windows of all segments of a bucket in order, those that also start in a document
     with a smaller id. ``cut`` gets a text, and the first unit and number of windows of
     each hit; it returns the columns ``result``.
+
+    Where ids repeat, rows are told apart by their place in the order of ids and texts,
+    and that place decides which of them is earlier.
     """
+    ids = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count()
+    if not ids.where(F.col("count") > 1).isEmpty():
+        steps = segments_of, repeated, cut, result
+        rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text_or_empty(text_col).alias("text"))
+        placed = written(with_positions(rows.where("id IS NOT NULL"), [F.col("id"), F.col("text")], name="place"), "placed")
+        found = cut_repeats(placed, *steps, "place", "text").join(placed.select("place", "id"), "place")
+        columns = [F.col("id").alias(id_col), *result]
+        return found.select(*columns).union(cut_repeats(rows.where("id IS NULL"), *steps, "id", "text").select(*columns))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), text_or_empty(text_col).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Keys take about a quarter of the text's size, and so do the segments that share one.

@@ -11,8 +11,9 @@ share its first ``length`` bytes, so suffixes are dealt out by the smallest hash
 short strings inside those bytes, and each bucket is sorted by itself.
 
 Matches never cross documents, and all are judged on the input texts. Null and empty
-texts, and texts shorter than ``length``, stay as they are. Ids are integers and unique;
-rows without an id, or that repeat one, aren't earlier than each other.
+texts, and texts shorter than ``length``, stay as they are. Ids are integers. Of
+rows that share one, the one whose text comes first in order counts as the earlier; rows
+without an id stay whole and are earlier than none.
 """
 
 from __future__ import annotations
