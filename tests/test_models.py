@@ -9,9 +9,11 @@ import pytest
 
 from lapsewise.functions.quantiles import exact_median
 from lapsewise.functions.ranking import with_positions
-from lapsewise.models.clustering import nearest_centre
+from lapsewise.models.clustering import fit_kmeans, macro_segments, micro_clusters, nearest_centre
 from lapsewise.models.hierarchy import ward_tree
 from lapsewise.models.metrics import roc_auc
+from lapsewise.models.pca import Components
+from lapsewise.models.scaling import MinMaxScaler
 
 
 def test_nearest_centre_matches_brute_force(spark):
@@ -125,3 +127,46 @@ def test_positions_stay_exact_beyond_the_range_sample(spark):
     values = rows.toPandas()
     medians = {r["g"]: r["median"] for r in exact_median(rows, "g", "v", "median").collect()}
     assert medians == values.groupby("g")["v"].median().to_dict()
+
+
+def _vectors(spark, points, key="client_id", column="scaled"):
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(points)]
+    return spark.createDataFrame(rows, f"{key} long, {column} array<double>").repartition(4)
+
+
+def test_scaler_reaches_both_ends_and_survives_saving(spark, tmp_path):
+    points = np.random.default_rng(8).normal(size=(50, 3))
+    points[:, 2] = 4.0
+    rows = _vectors(spark, points, column="vector")
+    MinMaxScaler.fit(rows).save(spark, str(tmp_path / "scaler"))
+    saved = MinMaxScaler.load(spark, str(tmp_path / "scaler"))
+    got = np.array([r.scaled for r in sorted(saved.transform(rows).collect())])
+    low, high = points[:, :2].min(0), points[:, :2].max(0)
+    assert np.allclose(got[:, :2], (points[:, :2] - low) / (high - low)) and not got[:, 2].any()
+
+
+def test_components_equal_those_of_the_covariance(spark, tmp_path):
+    points = np.random.default_rng(9).normal(size=(200, 4)) * [4, 3, 2, 1]
+    rows = _vectors(spark, points)
+    Components.fit(rows, "scaled", 3).save(spark, str(tmp_path))
+    found = Components.load(spark, str(tmp_path))
+    values, vectors = np.linalg.eigh(np.cov(points.T))
+    axes = np.array(found.vectors)
+    assert np.allclose(axes @ axes.T, np.eye(3)) and np.allclose(np.abs(axes @ vectors[:, ::-1][:, :3]), np.eye(3), atol=1e-6)
+    assert np.allclose(found.explained_variance_ratio, values[::-1][:3] / values.sum())
+    got = np.array([tuple(r)[1:] for r in sorted(found.transform(rows, "client_id", "scaled").collect())])
+    assert np.allclose(got, (points - points.mean(0)) @ axes.T)
+
+
+def test_clusters_are_stable_and_centres_are_means(spark):
+    points = np.random.default_rng(10).random((300, 2))
+    rows = _vectors(spark, points)
+    found = sorted(micro_clusters(rows, fit_kmeans(rows, 12, 0, "scaled"), 2).collect())
+    cluster, centre = np.array([r.micro_cluster for r in found]), np.array([r.centroid for r in found])
+    centres = {c: points[cluster == c].mean(0) for c in set(cluster)}
+    assert all(np.allclose(centre[cluster == c], m) for c, m in centres.items())
+    own = ((points - centre) ** 2).sum(1)
+    assert all((own <= ((points - m) ** 2).sum(1) + 1e-9).all() for m in centres.values())
+    coarse = _vectors(spark, list(centres.values()), "micro_cluster", "centroid")
+    segments = {r.segment: r.segment_centre for r in macro_segments(coarse, fit_kmeans(coarse, 3, 0, "centroid"), 2).collect()}
+    assert sorted(segments) == [0, 1, 2] and segments[0][0] <= segments[1][0] <= segments[2][0]
