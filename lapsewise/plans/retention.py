@@ -11,7 +11,7 @@ from lapsewise.functions.columns import as_date
 from lapsewise.functions.stored import written
 from lapsewise.models.clustering import nearest_centre
 from lapsewise.models.scaling import MinMaxScaler, profile_vector
-from lapsewise.operators import cleaning, profile, retention
+from lapsewise.operators import cleaning, drift, profile, retention
 from lapsewise.plans.relational import clean_lines
 from lapsewise.plans.segmentation import assign_to_given_centroids
 from lapsewise.plans.tables import churn_thresholds, micro_centroids, micro_segments, order_lines
@@ -58,3 +58,21 @@ def segment_migration(
     scaler = MinMaxScaler.fit(before)
     after = vectors(second_day).join(before.select("client_id"), "client_id", "left_semi")
     return retention.segment_migration(segments(before), segments(after))
+
+
+def silence_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often silences of a given length still end in a return, to choose churn thresholds by."""
+    return retention.silence_survival(clean_lines(spark, tables_dir), saved_segments(spark, tables_dir))
+
+
+def lapsed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that clients dropped while they kept ordering others."""
+    segments, thresholds = saved_segments(spark, tables_dir), churn_thresholds(spark, tables_dir)
+    return retention.lapsed_products(clean_lines(spark, tables_dir), segments, thresholds)
+
+
+def churn_feature_drift(spark: SparkSession, tables_dir: str, first_day: dt.date | str = "2019-06-30") -> DataFrame:
+    """How far the churn features of today's clients are from those known on ``first_day``."""
+    clean, segments = clean_lines(spark, tables_dir), saved_segments(spark, tables_dir)
+    known = clean.where(F.col("date_order") <= as_date(first_day))
+    return drift.feature_drift(drift.eligible_features(known, segments), drift.eligible_features(clean, segments))
