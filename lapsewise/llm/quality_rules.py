@@ -250,11 +250,7 @@ def learn_from_labels(measured: DataFrame, labels: DataFrame, measures: str, id_
 def keep_good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects; the rules are learned from ``labels``."""
     into = spare_name(docs, "measures")
-    measured = measure_texts(docs, into, text_col)
-    rules = learn_from_labels(written(measured.select(id_col, into), "text-measures"), labels, into, id_col)
-    # Without the row number, Spark would move the filter below the measures and work
-    # them out again for every condition and every word.
-    row = spare_name(measured, "row")
-    numbered = measured.withColumn(row, F.monotonically_increasing_id())
-    good = numbered.where(passes(rules, F.col(into)) & (F.col(row) >= 0))
-    return good.select(*(f"`{c}`" for c in docs.columns))
+    # Stored with the texts: measuring them costs far more than reading them again.
+    measured = written(measure_texts(docs, into, text_col), "measured-texts")
+    rules = learn_from_labels(measured, labels, into, id_col)
+    return measured.where(passes(rules, F.col(into))).select(*(f"`{c}`" for c in docs.columns))

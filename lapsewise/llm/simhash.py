@@ -116,6 +116,10 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     row = spare_name(docs, "id_and_text")
     known = docs.where(F.col(id_col).isNotNull()).withColumn(row, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
     groups = near_duplicate_groups(known, row, text_col, shingle_words, max_bits)
-    later = groups.where(F.col(row) != F.col("component_id")).select(row).distinct()
-    first = known.join(later, row, "left_anti").dropDuplicates([row]).select(*(f"`{c}`" for c in docs.columns))
+    # Texts of rows that are their group's first and occur once, nearly all, never leave their task.
+    special = written(groups.groupBy(row).agg(
+        F.count(F.lit(1)).alias("copies"), F.first(F.col(row) != F.col("component_id")).alias("later")
+    ).where("later OR copies > 1").select(row, "later"), "repeated-rows")
+    again = known.join(special.where(~F.col("later")).select(row), row, "left_semi").dropDuplicates([row])
+    first = known.join(special.select(row), row, "left_anti").unionByName(again).select(*(f"`{c}`" for c in docs.columns))
     return first.union(docs.where(F.col(id_col).isNull()))
