@@ -20,6 +20,11 @@ operators as the batch jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,15 +40,30 @@ LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_LINE_COLUMNS)
 
 STATE_TABLES = ("channel_counts", "channel_days", "client_products", "order_partials")
 
+#: Size of the files that one micro-batch takes. Every batch has a fixed cost, so small files share one.
+BATCH_BYTES = 1 << 30
 
-def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Sales lines as a stream of parquet files, in file arrival order."""
-    raw = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
-    return bind_order_lines(raw)
+
+def line_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None, bytes_per_trigger: int = BATCH_BYTES
+) -> DataFrame:
+    """Sales lines as a stream of parquet files, in file arrival order.
+
+    A micro-batch takes files up to ``bytes_per_trigger`` in all, or ``files_per_trigger`` files if given.
+    """
+    stream = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_trigger is None:
+        stream = stream.option("maxBytesPerTrigger", bytes_per_trigger)
+    else:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return bind_order_lines(stream.parquet(source))
+
+
+def _together(spark: SparkSession, steps: list[Callable[[], object]]) -> None:
+    """Run independent Spark jobs side by side; each alone would leave most of the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            done.result()
 
 
 def _merge_counts(partials: DataFrame) -> DataFrame:
@@ -72,24 +92,25 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id)
     lines = bind_order_lines(batch).persist()
     try:
         clean = complete_lines(lines)
-        clean.write.mode("overwrite").parquet(f"{state_dir}/clean/batch={batch_id}")
-        incomplete_lines(lines).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
         counts = (
             lines.where(F.col("order_channel").isNotNull())
             .groupBy("order_channel")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
         )
         pairs = clean.groupBy("client_id", "product_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-        merge(spark, state_dir, "channel_counts", batch_id, counts, _merge_counts, [0])
-        by_client = {
-            "channel_days": (merge_channel_day_partials, channel_day_partials(clean)),
-            "client_products": (_merge_pairs, pairs),
-            "order_partials": (merge_order_partials, order_partials(clean)),
-        }
-        # All three are split by client in the same way.
+        # All client tables are split by client in the same way.
         touched = state_table(spark, state_dir, "channel_days").touched(clean)
-        for name, (combine, partials) in by_client.items():
-            merge(spark, state_dir, name, batch_id, partials, combine, touched)
+        sinks = {"clean": clean, "quarantine": incomplete_lines(lines)}
+        tables = {
+            "channel_counts": (counts, _merge_counts, [0]),
+            "channel_days": (channel_day_partials(clean), merge_channel_day_partials, touched),
+            "client_products": (pairs, _merge_pairs, touched),
+            "order_partials": (order_partials(clean), merge_order_partials, touched),
+        }
+        _together(spark, [
+            *(partial(rows.write.mode("overwrite").parquet, f"{state_dir}/{name}/batch={batch_id}") for name, rows in sinks.items()),
+            *(partial(merge, spark, state_dir, name, batch_id, *how) for name, how in tables.items()),
+        ])
         return touched
     finally:
         lines.unpersist()
@@ -100,12 +121,13 @@ def start_ingest(
     source: str,
     state_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
+    bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start the ingest query; with ``available_now`` it stops after the files present now."""
     writer = (
-        line_stream(spark, source, files_per_trigger)
+        line_stream(spark, source, files_per_trigger, bytes_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: apply_batch(spark, state_dir, df, batch_id) and None)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -113,9 +135,16 @@ def start_ingest(
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> None:
+def run_ingest(
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int = BATCH_BYTES,
+) -> None:
     """Process every file currently in ``source`` and return when done."""
-    query = start_ingest(spark, source, state_dir, checkpoint_dir, files_per_trigger)
+    query = start_ingest(spark, source, state_dir, checkpoint_dir, files_per_trigger, bytes_per_trigger=bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
