@@ -244,6 +244,14 @@ def test_secrets_given_to_marker_words_are_redacted(spark):
         assert all("[SECRET]" in t and "2021-03-" in t for t in cleaned)
 
 
+def test_every_document_is_trained_on(spark, monkeypatch):
+    texts = [f"release v1.{i}.{i % 7}.12 of 2021-03-{i % 28 + 1:02d}" for i in range(25_000)]
+    stored, store = [], pii.written
+    monkeypatch.setattr(pii, "written", lambda df, label: stored.append(store(df, label)) or stored[-1])
+    pii.train_chooser(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert stored[0].count() == sum(len(list(pii.known_proposals(t))) for t in texts)
+
+
 def test_unclear_numbers_are_not_called_harmless():
     # Made-up numbers.
     nature = lambda text: pii.known_nature(text, 0, len(text))
