@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from lapsewise.operators import cleaning, orders
-from lapsewise.plans.tables import order_lines
+from lapsewise.schema import ORDER_LINE_COLUMNS
 from lapsewise.streaming import ingest, views
 
 
-def test_small_files_share_a_batch_and_later_files_continue(spark, odd, tmp_path):
-    lines = order_lines(spark, odd)
+def test_small_files_share_a_batch_and_later_files_continue(spark, tmp_path):
+    # Made-up lines: 20 clients, repeated dates, and lines without a client.
+    n = F.col("id")
+    values = {"date": F.date_add(F.lit("2019-01-01").cast("date"), (n % 17).cast("int")), "string": F.lit("online")}
+    lines = spark.range(200).select(*(values.get(kind, n % 20).cast(kind).alias(name) for name, kind in ORDER_LINE_COLUMNS))
+    lines = lines.withColumn("client_id", F.when(F.col("client_id") % 11 > 0, F.col("client_id")))
     source, state, checkpoint = (str(tmp_path / name) for name in ("source", "state", "checkpoint"))
     lines.repartition(12).write.parquet(source)
     ingest.run_ingest(spark, source, state, checkpoint)
