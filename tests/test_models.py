@@ -170,3 +170,21 @@ def test_clusters_are_stable_and_centres_are_means(spark):
     coarse = _vectors(spark, list(centres.values()), "micro_cluster", "centroid")
     segments = {r.segment: r.segment_centre for r in macro_segments(coarse, fit_kmeans(coarse, 3, 0, "centroid"), 2).collect()}
     assert sorted(segments) == [0, 1, 2] and segments[0][0] <= segments[1][0] <= segments[2][0]
+
+
+def test_many_clusters_need_no_task_per_centre(spark):
+    points = _vectors(spark, np.random.default_rng(11).random((1000, 12))).coalesce(4)
+    spark.sparkContext.setJobGroup("many-clusters", "fit")
+    try:
+        model = fit_kmeans(points, 400, 0, "scaled", max_iter=3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.clusterCenters()) == 400
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("many-clusters") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) < 400
+
+
+def test_few_distinct_points_give_fewer_clusters(spark):
+    points = _vectors(spark, np.repeat(np.random.default_rng(12).random((30, 4)), 5, axis=0))
+    assert len(fit_kmeans(points, 100, 0, "scaled", max_iter=3).clusterCenters()) == 30
