@@ -86,7 +86,7 @@ def churn_rate_by_favourite_channel(
     joined = (
         labels.select("client_id", "segment", "label")
         .join(profile.select("client_id", "fav_channel_code"), "client_id")
-        .join(names, "fav_channel_code")
+        .join(F.broadcast(names), "fav_channel_code")
     )
     return joined.groupBy("segment", "fav_channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_clients"),
