@@ -1,6 +1,6 @@
 """A stored client profile that stays current as batches of sales lines arrive.
 
-A batch is merged into the same state tables that the streaming ingest keeps. Then only the
+A batch is added to the same state tables that the streaming ingest keeps. Then only the
 parts of the stored profile that hold the batch's clients are worked out again and replaced.
 What depends on all clients, recency and channel codes, is not stored but added when the
 profile is read, so a later order date does not rewrite every client.
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.operators.profile import profile_from_facts
 from lapsewise.sources.store import PartedTable
 from lapsewise.streaming import views
-from lapsewise.streaming.ingest import apply_batch, state_table
+from lapsewise.streaming.ingest import apply_batch, batch_folder
 
 
 def _facts(spark: SparkSession, state_dir: str) -> PartedTable:
-    return state_table(spark, state_dir, "profile")
+    return PartedTable(spark, f"{state_dir.rstrip('/')}/profile")
 
 
 def refresh_client_profile(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -25,9 +25,12 @@ def refresh_client_profile(spark: SparkSession, state_dir: str, batch: DataFrame
 
     A batch that was merged before changes nothing; a stopped run is finished by repeating its batch.
     """
-    touched = apply_batch(spark, state_dir, batch, batch_id)
-    fresh = views.client_facts(spark, state_dir, touched)
-    _facts(spark, state_dir).merge(batch_id, fresh, lambda _, rows: rows, touched)
+    facts = _facts(spark, state_dir)
+    if not facts.has_merged(batch_id):
+        apply_batch(spark, state_dir, batch, batch_id)
+        touched = facts.touched(spark.read.parquet(batch_folder(state_dir, "client_products", batch_id)))
+        fresh = views.client_facts(spark, state_dir, facts.part().isin(touched))
+        facts.merge(batch_id, fresh, lambda _, rows: rows, touched)
     return stored_profile(spark, state_dir)
 
 

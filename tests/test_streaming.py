@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import cleaning, orders
 from lapsewise.schema import ORDER_LINE_COLUMNS
+from lapsewise.sources.tables import read_order_lines
 from lapsewise.streaming import ingest, views
 
 
@@ -29,3 +30,16 @@ def test_small_files_share_a_batch_and_later_files_continue(spark, tmp_path):
     twice = orders.order_rollup(cleaning.complete_lines(lines.union(lines)))
     streamed = views.order_rollup(spark, state).select(*twice.columns)
     assert streamed.exceptAll(twice).isEmpty() and twice.exceptAll(streamed).isEmpty()
+
+
+def test_batches_add_to_the_state_without_rewriting_it(spark, odd, tmp_path):
+    lines = read_order_lines(spark, f"{odd}/order_lines.parquet").where("client_id % 40 = 0")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet")}
+    ingest.apply_batch(spark, str(tmp_path), lines, 0)
+    first = files()
+    ingest.apply_batch(spark, str(tmp_path), lines, 0)
+    assert files() == first
+    ingest.apply_batch(spark, str(tmp_path), lines, 1)
+    assert first < files() and all("batch=1" in f for f in files() - first)
+    pairs = ingest.read_state(spark, str(tmp_path), "client_products")
+    assert pairs.agg(F.sum("n_lines")).first()[0] == 2 * cleaning.complete_lines(lines).count()
