@@ -37,3 +37,10 @@ def test_clients_are_not_dealt_out_by_channel_or_segment(spark, odd, capsys):
     thresholds = spark.range(1).select(F.col("id").alias("segment"), F.lit(2.0).alias("threshold"))
     labelled = labels.churn_labels(cleaning.complete_lines(lines), segments, thresholds)
     assert "hashpartitioning(segment" not in _plan(capsys, labelled)
+
+
+def test_profile_works_the_facts_out_once(spark, odd, capsys):
+    lines = read_order_lines(spark, f"{odd}/order_lines.parquet")
+    clients = profile.client_profile(cleaning.complete_lines(lines), cleaning.channel_vocabulary(lines))
+    # Products and favourite channels join the orders; the latest date of all clients needs neither.
+    assert _plan(capsys, clients).count("SortMergeJoin") == 2
