@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.operators import cleaning, labels, profile
+from lapsewise.operators import cleaning, features, labels, profile
 from lapsewise.sources.tables import read_order_lines
 
 
@@ -44,3 +44,8 @@ def test_profile_works_the_facts_out_once(spark, odd, capsys):
     clients = profile.client_profile(cleaning.complete_lines(lines), cleaning.channel_vocabulary(lines))
     # Products and favourite channels join the orders; the latest date of all clients needs neither.
     assert _plan(capsys, clients).count("SortMergeJoin") == 2
+
+
+def test_trends_work_the_orders_out_once(spark, odd, capsys):
+    lines = read_order_lines(spark, f"{odd}/order_lines.parquet")
+    assert _plan(capsys, features.client_trend_table(cleaning.complete_lines(lines))).count("FileScan") == 1
