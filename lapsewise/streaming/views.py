@@ -49,7 +49,7 @@ def channel_usage(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def client_profile(spark: SparkSession, state_dir: str) -> DataFrame:
-    return profile.profile_from_facts(client_facts(spark, state_dir), vocabulary(spark, state_dir), clean_lines(spark, state_dir))
+    return profile.profile_from_facts(written(client_facts(spark, state_dir), "client-facts"), vocabulary(spark, state_dir))
 
 
 def client_facts(spark: SparkSession, state_dir: str, where: Column | None = None) -> DataFrame:

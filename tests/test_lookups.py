@@ -42,8 +42,8 @@ def test_clients_are_not_dealt_out_by_channel_or_segment(spark, odd, capsys):
 def test_profile_works_the_facts_out_once(spark, odd, capsys):
     lines = read_order_lines(spark, f"{odd}/order_lines.parquet")
     clients = profile.client_profile(cleaning.complete_lines(lines), cleaning.channel_vocabulary(lines))
-    # Products and favourite channels join the orders; the latest date of all clients needs neither.
-    assert _plan(capsys, clients).count("SortMergeJoin") == 2
+    # The facts are stored, so neither the latest date of all clients nor any reader joins them again.
+    assert _plan(capsys, clients).count("SortMergeJoin") == 0
 
 
 def test_trends_work_the_orders_out_once(spark, odd, capsys):
