@@ -49,3 +49,21 @@ def test_profile_works_the_facts_out_once(spark, odd, capsys):
 def test_trends_work_the_orders_out_once(spark, odd, capsys):
     lines = read_order_lines(spark, f"{odd}/order_lines.parquet")
     assert _plan(capsys, features.client_trend_table(cleaning.complete_lines(lines))).count("FileScan") == 1
+
+
+def test_lines_of_a_large_account_are_split_over_tasks(spark):
+    small = {"skewJoin.skewedPartitionThresholdInBytes": "10000", "skewJoin.skewedPartitionFactor": "2", "advisoryPartitionSizeInBytes": "10000"}
+    for name, value in small.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    try:
+        # Made-up lines, nine in ten of one client, and labels that come from a join by client.
+        client = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("client_id")
+        lines = spark.range(0, 40_000, 1, 8).select(client, F.xxhash64("id").alias("line_id"))
+        clients = lines.groupBy("client_id").agg(F.lit(0).alias("segment"))
+        tags = clients.join(lines.groupBy("client_id").agg(F.lit(1).alias("label")), "client_id")
+        tagged = labels.label_transactions(lines, tags)
+        assert len(tagged.collect()) == 40_000
+        assert "skew=true" in tagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
